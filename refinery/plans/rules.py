@@ -55,3 +55,6 @@ CUSTOMER_ATTRS = ("customer_name", "city", "state", "gender", "loyalty_points")
 
 # Columns of the customer dimension.
 DIM_CUSTOMER_COLUMNS = ("customer_id", "customer_name", "email", "city", "state", "loyalty_points", "status")
+
+# Delivery columns every raw record carries: the file it came in and when that file arrived.
+DELIVERY_FIELDS = ("extract_file", "received_at")
