@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions import is_valid_email, read_int, trim_spaces
+from refinery.operators.classify import train_naive_bayes
 from refinery.operators.dedup import dedup_by_key, keep_latest, label_survivors
+from refinery.operators.history import change_history
+from refinery.operators.identity import cluster_sizes, connected_components
 from refinery.operators.profile import key_profile, null_profile, value_counts
 from refinery.plans import reports
 from refinery.plans import retail as RT
@@ -417,3 +420,57 @@ def star_dim_product(spark: SparkSession, data_dir: str, store: TableStore | Non
 
 def star_dim_date(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     return (store or default_store(spark)).replace(reports.dim_date(silver_orders_frame(spark, data_dir)), "gold", "dim_date")
+
+
+# ---------------------------------------------------------------- identity, history, classification
+
+# Phone digit strings shorter than this are too ambiguous to link customers.
+MIN_PHONE_DIGITS = 7
+
+
+def identity_clusters(silver_cust: DataFrame) -> DataFrame:
+    """Customers linked by a shared lower-cased e-mail or phone digit string, chained transitively."""
+    cust = silver_cust.filter(F.col("customer_id").isNotNull())
+    nodes = cust.select(F.col("customer_id").alias("node"))
+    digits = F.regexp_replace(F.col("phone"), "[^0-9]", "")
+    emails = cust.select(F.col("customer_id").alias("node"), F.concat(F.lit("e:"), F.lower("email")).alias("token"))
+    phones = cust.filter(F.length(digits) >= MIN_PHONE_DIGITS).select(
+        F.col("customer_id").alias("node"), F.concat(F.lit("p:"), digits).alias("token")
+    )
+    labels = connected_components(nodes, emails.unionByName(phones))
+    return cluster_sizes(labels).select(
+        F.col("node").alias("customer_id"), F.col("label").alias("cluster_id"), "cluster_size"
+    )
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity_clusters(silver_customers_frame(spark, data_dir))
+
+
+HISTORY_ATTRS = ("customer_name", "email", "city", "state", "loyalty_points", "status")
+
+
+def customer_history(raw_customers: DataFrame) -> DataFrame:
+    """Versioned customer attributes from every valid delivered row."""
+    rows = RT.clean_customer_values(RT.trim_customers(raw_customers))
+    rows = rows.filter(F.col("email_valid") & F.col("customer_id").isNotNull())
+    return change_history(rows, "customer_id", "received_at", list(HISTORY_ATTRS))
+
+
+def dim_customer_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Customer dimension with one version per change, written as table dim_customer_history."""
+    return (store or default_store(spark)).replace(customer_history(shop_customers(spark, data_dir)), "gold", "dim_customer_history")
+
+
+def predict_categories(enriched: DataFrame) -> DataFrame:
+    """Train on orders with a standard category and predict one for the others from the product name."""
+    labels = list(R.KNOWN_CATEGORIES)
+    model = train_naive_bayes(enriched, "product_name", "category", labels)
+    unknown = enriched.filter(
+        F.col("product_name").isNotNull() & (F.col("category").isNull() | ~F.col("category").isin(labels))
+    ).select("order_id", "product_name")
+    return model.predict(unknown, "product_name", "predicted_category")
+
+
+def category_from_product_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predict_categories(enriched_frame(spark, data_dir))
