@@ -8,21 +8,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def enrich_left(fact: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str], matched_as: str | None = None) -> DataFrame:
+def enrich_left(
+    fact: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str], matched_as: str | None = None,
+    split_null_keys: bool = False,
+) -> DataFrame:
     """Left equi-join of a fact to a dimension that is unique on ``key``.
 
-    Fact rows with a NULL key can never match, so they bypass the join and are
-    unioned back with NULL attributes; this keeps the NULL group from becoming
-    one skewed join partition.  Spark picks broadcast or sort-merge from the
-    dimension's measured size, and adaptive execution splits skewed keys."""
-    right = dim.select(F.col(key).alias("_dim_key"), *attrs, *( [F.lit(True).alias(matched_as)] if matched_as else []))
-    keyed = fact.filter(F.col(key).isNotNull())
-    joined = keyed.join(right, keyed[key] == right["_dim_key"], "left").drop("_dim_key")
-    extra = [F.lit(None).cast(dim.schema[a].dataType).alias(a) for a in attrs]
-    if matched_as:
-        extra.append(F.lit(None).cast("boolean").alias(matched_as))
-    nulls = fact.filter(F.col(key).isNull()).select("*", *extra)
-    out = joined.unionByName(nulls)
+    Spark picks broadcast or sort-merge from the dimension's measured size,
+    and adaptive execution splits skewed join partitions (a walk-in account,
+    the NULL-key partition) into several tasks.  With ``split_null_keys``,
+    fact rows with a NULL key bypass the join entirely and are unioned back;
+    use it when the fact is a stored table, since the fact's plan is then
+    evaluated once per branch."""
+    right = dim.select(F.col(key).alias("_dim_key"), *attrs, *([F.lit(True).alias(matched_as)] if matched_as else []))
+    keyed = fact.filter(F.col(key).isNotNull()) if split_null_keys else fact
+    out = keyed.join(right, keyed[key] == right["_dim_key"], "left").drop("_dim_key")
+    if split_null_keys:
+        extra = [F.lit(None).cast(dim.schema[a].dataType).alias(a) for a in attrs]
+        if matched_as:
+            extra.append(F.lit(None).cast("boolean").alias(matched_as))
+        out = out.unionByName(fact.filter(F.col(key).isNull()).select("*", *extra))
     if matched_as:
         out = out.withColumn(matched_as, F.coalesce(F.col(matched_as), F.lit(False)))
     return out

@@ -382,22 +382,18 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans(enriched, cust)
 
 
-def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver revenue and orders against the gold summary and the orphan orders.
+def reconcile(silver: DataFrame, gold: DataFrame, orphan_rows: DataFrame) -> DataFrame:
+    """One row comparing silver revenue and orders with the gold summary.
 
     The three one-row aggregates are stacked and folded into one row, so no
     join is needed."""
-    silver = silver_orders_frame(spark, data_dir)
-    cust = silver_customers_frame(spark, data_dir)
-    enriched = RT.sales_enriched(silver, cust, matched_as="_matched")
-    gold = RT.sales_summary(enriched.drop("_matched"))
     parts = [
         silver.agg(F.count(F.lit(1)).alias("silver_rows"), F.sum("total_amount").alias("silver_revenue")),
         gold.agg(
             F.count(F.lit(1)).alias("gold_rows"), F.sum("Total_orders").alias("gold_orders"),
             F.sum("Total_revenue").alias("gold_revenue"),
         ),
-        orphans(enriched, cust).agg(F.sum("total_amount").alias("orphan_revenue")),
+        orphan_rows.agg(F.sum("total_amount").alias("orphan_revenue")),
     ]
     stacked = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
     return stacked.agg(
@@ -410,6 +406,19 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revenue_reconciliation(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Build silver and gold as stored tables, then reconcile the stored tables.
+
+    Reading the layers back means the silver deduplication runs once, and the
+    check covers what was actually published."""
+    store = store or default_store(spark)
+    silver = store.replace(silver_orders_frame(spark, data_dir), "silver", "silver_orders")
+    cust = store.replace(silver_customers_frame(spark, data_dir), "silver", "silver_customers")
+    enriched = RT.sales_enriched(silver, cust, matched_as="_matched", split_null_keys=True)
+    gold = store.replace(RT.sales_summary(enriched.drop("_matched")), "gold", "gold_fact_Sales")
+    return reconcile(silver, gold, orphans(enriched, cust))
+
+
 def star_fact_orders(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     return (store or default_store(spark)).replace(reports.fact_orders(silver_orders_frame(spark, data_dir)), "gold", "fact_orders")
 

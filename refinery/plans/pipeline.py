@@ -60,5 +60,5 @@ def full_refresh(
         RT.silver_customers(store.read("bronze", "bronze_customers"), "ingest_timestamp"), "silver", "silver_customers"
     )
     store.replace(RT.dim_customer(customers), "gold", "gold_dim_customer")
-    gold = RT.sales_summary(RT.sales_enriched(orders, customers))
+    gold = RT.sales_summary(RT.sales_enriched(orders, customers, split_null_keys=True))
     return store.replace(gold, "gold", "gold_fact_Sales")
