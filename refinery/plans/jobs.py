@@ -483,3 +483,38 @@ def predict_categories(enriched: DataFrame) -> DataFrame:
 
 def category_from_product_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_categories(enriched_frame(spark, data_dir))
+
+
+# ---------------------------------------------------------------- delivery and status reports
+
+# An order row counts as late when its file arrives more than this many days after the order day.
+LATE_AFTER_DAYS = 7
+
+
+def order_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per month and standardised order status (trimmed, upper-cased)."""
+    silver = silver_orders_frame(spark, data_dir)
+    status = F.upper(trim_spaces("order_status"))
+    dated = silver.select(
+        F.year("order_date").alias("Year"), F.month("order_date").alias("Month"),
+        status.alias("order_status"), "order_id", "total_amount",
+    )
+    return dated.groupBy("Year", "Month", "order_status").agg(
+        F.count("order_id").cast("bigint").alias("orders"), F.sum("total_amount").alias("revenue")
+    )
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered order file: rows, rows with a readable order day, and rows arriving late."""
+    raw = shop_orders(spark, data_dir)
+    day = RT.order_date_value("order_date")
+    lag_days = F.datediff(F.to_date("received_at"), day)
+    per_file = raw.groupBy("extract_file").agg(
+        F.max("received_at").alias("received_at"),
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count(day).cast("bigint").alias("dated_rows"),
+        F.count(F.when(lag_days > LATE_AFTER_DAYS, 1)).cast("bigint").alias("late_rows"),
+    )
+    return per_file.withColumn(
+        "late_share", F.when(F.col("dated_rows") > 0, F.col("late_rows") / F.col("dated_rows"))
+    )
