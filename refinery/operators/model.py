@@ -8,26 +8,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def find_hot_keys(df: DataFrame, key: str, share: float) -> list:
+    """Non-NULL keys holding more than ``share`` of the rows.
+
+    At most ``1 / share`` keys can qualify, so the list brought to the
+    driver has a proven bound whatever the data size."""
+    if not 0 < share < 1:
+        raise ValueError("share must lie between 0 and 1")
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.count()
+    hot = counts.filter(F.col("_n") > F.lit(share * total)).select(key).limit(int(1 / share) + 1)
+    return [r[0] for r in hot.collect()]
+
+
 def enrich_left(
     fact: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str], matched_as: str | None = None,
-    split_null_keys: bool = False,
+    split_null_keys: bool = False, hot_keys: Sequence | None = None,
 ) -> DataFrame:
     """Left equi-join of a fact to a dimension that is unique on ``key``.
 
     Spark picks broadcast or sort-merge from the dimension's measured size,
-    and adaptive execution splits skewed join partitions (a walk-in account,
-    the NULL-key partition) into several tasks.  With ``split_null_keys``,
-    fact rows with a NULL key bypass the join entirely and are unioned back;
-    use it when the fact is a stored table, since the fact's plan is then
-    evaluated once per branch."""
+    and adaptive execution splits skewed join partitions.  Two explicit
+    splits are available for facts that are stored tables (the fact's plan is
+    evaluated once per branch):
+
+    * ``split_null_keys``: rows with a NULL key bypass the join (they never
+      match) and are unioned back with NULL attributes;
+    * ``hot_keys``: rows of these keys (see :func:`find_hot_keys`) join a
+      broadcast of just those dimension rows, so a key holding a third of the
+      fact never lands in one task, with or without adaptive execution."""
     right = dim.select(F.col(key).alias("_dim_key"), *attrs, *([F.lit(True).alias(matched_as)] if matched_as else []))
-    keyed = fact.filter(F.col(key).isNotNull()) if split_null_keys else fact
-    out = keyed.join(right, keyed[key] == right["_dim_key"], "left").drop("_dim_key")
+    k = F.col(key)
+    hot = list(hot_keys or [])
+    cold = fact
+    if split_null_keys:
+        cold = cold.filter(k.isNotNull())
+    if hot:
+        cold = cold.filter(~k.isin(hot) | k.isNull())
+    out = cold.join(right, cold[key] == right["_dim_key"], "left").drop("_dim_key")
+    if hot:
+        hot_fact = fact.filter(k.isin(hot))
+        hot_dim = F.broadcast(right.filter(F.col("_dim_key").isin(hot)))
+        out = out.unionByName(hot_fact.join(hot_dim, hot_fact[key] == hot_dim["_dim_key"], "left").drop("_dim_key"))
     if split_null_keys:
         extra = [F.lit(None).cast(dim.schema[a].dataType).alias(a) for a in attrs]
         if matched_as:
             extra.append(F.lit(None).cast("boolean").alias(matched_as))
-        out = out.unionByName(fact.filter(F.col(key).isNull()).select("*", *extra))
+        out = out.unionByName(fact.filter(k.isNull()).select("*", *extra))
     if matched_as:
         out = out.withColumn(matched_as, F.coalesce(F.col(matched_as), F.lit(False)))
     return out

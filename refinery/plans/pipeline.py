@@ -11,12 +11,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from refinery.operators.model import find_hot_keys
 from refinery.plans import retail as RT
 from refinery.plans import rules as R
 from refinery.sources.csv import read_raw_csv
 from refinery.sources.tables import TableStore
 
 
+# Customer ids holding more than this share of the orders are joined by broadcast.
+HOT_KEY_SHARE = 0.01
+
+
 def load_time_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
@@ -60,5 +65,6 @@ def full_refresh(
         RT.silver_customers(store.read("bronze", "bronze_customers"), "ingest_timestamp"), "silver", "silver_customers"
     )
     store.replace(RT.dim_customer(customers), "gold", "gold_dim_customer")
-    gold = RT.sales_summary(RT.sales_enriched(orders, customers, split_null_keys=True))
+    hot = find_hot_keys(orders, "customer_id", HOT_KEY_SHARE)
+    gold = RT.sales_summary(RT.sales_enriched(orders, customers, split_null_keys=True, hot_keys=hot))
     return store.replace(gold, "gold", "gold_fact_Sales")

@@ -186,7 +186,7 @@ ENRICHED_COLUMNS = (
 
 def sales_enriched(
     silver_ord: DataFrame, silver_cust: DataFrame, trim_order_keys: bool = False, matched_as: str | None = None,
-    split_null_keys: bool = False,
+    split_null_keys: bool = False, hot_keys=None,
 ) -> DataFrame:
     """Every silver order with its customer's attributes and the date parts.
 
@@ -196,7 +196,8 @@ def sales_enriched(
     if trim_order_keys:
         orders = orders.withColumn("customer_id", trim_spaces("customer_id"))
     joined = enrich_left(
-        orders, silver_cust, "customer_id", list(R.CUSTOMER_ATTRS), matched_as=matched_as, split_null_keys=split_null_keys
+        orders, silver_cust, "customer_id", list(R.CUSTOMER_ATTRS), matched_as=matched_as, split_null_keys=split_null_keys,
+        hot_keys=hot_keys,
     )
     out = joined.withColumns(
         {"Year": F.year("order_date"), "Month": F.month("order_date"), "Day": F.dayofmonth("order_date")}

@@ -54,3 +54,18 @@ def test_label_survivors_latest(spark):
     kept = lab.filter(F.col("is_kept")).drop("is_kept")
     assert kept.exceptAll(keep_latest(df, ["k"], ["t"])).count() == 0
     assert lab.groupBy("k").agg(F.sum(F.col("is_kept").cast("int")).alias("n")).filter("n != 1").count() == 0
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from refinery.operators.model import enrich_left, find_hot_keys
+
+    fact = spark.createDataFrame(
+        [(i, "hot" if i % 3 else ("c%d" % (i % 5) if i % 7 else None)) for i in range(300)], "id int, k string"
+    )
+    dim = spark.createDataFrame([("hot", "H"), ("c1", "one"), ("c2", "two")], "k string, name string")
+    hot = find_hot_keys(fact, "k", 0.2)
+    assert hot == ["hot"]
+    plain = enrich_left(fact, dim, "k", ["name"], matched_as="m")
+    split = enrich_left(fact, dim, "k", ["name"], matched_as="m", split_null_keys=True, hot_keys=hot)
+    assert plain.count() == fact.count()
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
