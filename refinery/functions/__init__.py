@@ -10,7 +10,7 @@ from refinery.functions.text import (
     digits_only,
 )
 from refinery.functions.numbers import read_int, read_decimal, read_double, digits_to_int
-from refinery.functions.dates import parse_date, date_key
+from refinery.functions.dates import parse_date, date_key, date_parts
 from refinery.functions.email import is_valid_email, EMAIL_PATTERN
 
 __all__ = [
@@ -26,6 +26,7 @@ __all__ = [
     "digits_to_int",
     "parse_date",
     "date_key",
+    "date_parts",
     "is_valid_email",
     "EMAIL_PATTERN",
 ]

@@ -36,3 +36,9 @@ def date_key(d: Column | str) -> Column:
     """Integer ``yyyymmdd`` key of a date; NULL for NULL."""
     d = _col(d)
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+
+
+def date_parts(d: Column | str, prefix: str = "") -> dict[str, Column]:
+    """Integer year, month and day of a date, NULL for a NULL date, keyed by column name."""
+    d = _col(d)
+    return {f"{prefix}Year": F.year(d), f"{prefix}Month": F.month(d), f"{prefix}Day": F.dayofmonth(d)}

@@ -1,6 +1,6 @@
 """Strict number readers.
 
-Spark's casts accept more than a data contract usually allows (they trim
+Spark's casts accept more than the cleaning rules allow (they trim
 control characters, and the floating-point cast takes ``NaN``, ``1d`` or hex
 literals).  Each reader first checks the whole text against a pattern and
 only then uses ``try_cast``, so results do not depend on ANSI mode and bad

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 NULL_WORDS = ("NULL", "N/A", "NONE", "UNKNOWN")
 
 
+def row_count(df: DataFrame, count_as: str = "rows") -> DataFrame:
+    """One row holding the number of rows, as a DataFrame (no action is triggered)."""
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias(count_as))
+
+
 def value_counts(df: DataFrame, column: str, count_as: str = "rows") -> DataFrame:
     """Each distinct value of ``column`` (NULL included) with its row count."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(count_as))

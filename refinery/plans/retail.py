@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions import (
+    date_parts,
     digits_to_int,
     is_valid_email,
     parse_date,
@@ -199,9 +200,7 @@ def sales_enriched(
         orders, silver_cust, "customer_id", list(R.CUSTOMER_ATTRS), matched_as=matched_as, split_null_keys=split_null_keys,
         hot_keys=hot_keys,
     )
-    out = joined.withColumns(
-        {"Year": F.year("order_date"), "Month": F.month("order_date"), "Day": F.dayofmonth("order_date")}
-    )
+    out = joined.withColumns(date_parts("order_date"))
     return out.select(*ENRICHED_COLUMNS, *([matched_as] if matched_as else []))
 
 

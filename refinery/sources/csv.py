@@ -43,6 +43,15 @@ def read_raw_csv(spark: SparkSession, path: str | Sequence[str], fields: Sequenc
     return spark.read.options(**RAW_CSV_OPTIONS).schema(text_schema(fields)).csv(paths)
 
 
+def read_inferred_csv(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:
+    """Exploratory read: column names from the header, types inferred from the data.
+
+    A column with mixed content stays text.  Inference reads the files once
+    up front, so use it to look at a new extract, never for loads."""
+    paths = [path] if isinstance(path, str) else list(path)
+    return spark.read.options(header="true", inferSchema="true", sep=sep, quote='"', escape='"').csv(paths)
+
+
 def parse_csv_lines(line: Column, fields: Sequence[str]) -> Column:
     """Parse one CSV record held in a string column into a struct of text fields,
     with the same rules as :func:`read_raw_csv`."""

@@ -33,3 +33,15 @@ def test_read_raw_csv(spark):
         ("1", "2", "3"),
         ('q"uote', "b", "c"),
     ]
+
+
+def test_read_inferred_csv(spark):
+    from refinery.sources.csv import read_inferred_csv
+
+    folder = tempfile.mkdtemp(prefix="refinery-csv-")
+    with open(os.path.join(folder, "customers_001.csv"), "w", encoding="utf-8") as f:
+        f.write("id,points,mixed\n1,0123,7\n2,5,x\n")
+    df = read_inferred_csv(spark, folder)
+    assert df.columns == ["id", "points", "mixed"]
+    assert dict(df.dtypes)["points"] == "int" and dict(df.dtypes)["mixed"] == "string"
+    assert sorted(r.points for r in df.collect()) == [5, 123]
