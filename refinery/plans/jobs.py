@@ -32,18 +32,22 @@ def default_store(spark: SparkSession) -> TableStore:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` in ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order records as delivered, one row per record."""
     return read_input(spark, data_dir, "shop_orders")
 
 
 def shop_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw customer records as delivered, one row per record."""
     return read_input(spark, data_dir, "shop_customers")
 
 
 def extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV files as one row per text line."""
     return read_input(spark, data_dir, "extract_lines")
 
 
@@ -72,21 +76,25 @@ def parse_customer_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw category with its standard name (trimmed, upper-cased, synonyms mapped)."""
     d = _distinct_values(shop_orders(spark, data_dir), "category", "raw_category")
     return d.select("raw_category", RT.category_value("raw_category").alias("category"))
 
 
 def standardize_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw account status as ACTIVE, INACTIVE or UNKNOWN."""
     d = _distinct_values(shop_customers(spark, data_dir), "status", "raw_status")
     return d.select("raw_status", RT.status_value("raw_status").alias("status"))
 
 
 def recode_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw gender recoded to M, F or U."""
     d = _distinct_values(shop_customers(spark, data_dir), "gender", "raw_gender")
     return d.select("raw_gender", RT.gender_value("raw_gender").alias("gender"))
 
 
 def repair_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw discount with its repaired text and numeric value."""
     d = _distinct_values(shop_orders(spark, data_dir), "discount", "raw_discount")
     return d.select(
         "raw_discount", RT.discount_text("raw_discount").alias("discount"),
@@ -95,21 +103,25 @@ def repair_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_discount_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw discount read with any N% as N/100 (opt-in repair)."""
     d = _distinct_values(shop_orders(spark, data_dir), "discount", "raw_discount")
     return d.select("raw_discount", RT.discount_value_percent("raw_discount").alias("discount_value"))
 
 
 def price_to_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw unit price as decimal(10,2), NULL where it does not read."""
     d = _distinct_values(shop_orders(spark, data_dir), "unit_price", "raw_unit_price")
     return d.select("raw_unit_price", RT.unit_price_value("raw_unit_price").alias("unit_price"))
 
 
 def clean_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw points text as an integer built from its digits."""
     d = _distinct_values(shop_customers(spark, data_dir), "loyalty_points", "raw_loyalty_points")
     return d.select("raw_loyalty_points", RT.loyalty_points_value("raw_loyalty_points").alias("loyalty_points"))
 
 
 def validate_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw e-mail, trimmed, with its validity flag."""
     d = _distinct_values(shop_customers(spark, data_dir), "email", "raw_email")
     email = trim_spaces("raw_email")
     return d.select("raw_email", email.alias("email"), is_valid_email(email).alias("email_valid"))
@@ -119,15 +131,18 @@ def validate_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trim_customer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer record with spaces trimmed off all text fields."""
     return RT.trim_customers(shop_customers(spark, data_dir))
 
 
 def quantity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order records whose quantity is a non-negative whole number, with its value."""
     o = shop_orders(spark, data_dir).select("order_id", "quantity", RT.quantity_value("quantity").alias("quantity_value"))
     return o.filter(F.col("quantity_value") >= 0)
 
 
 def order_line_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order record's total recomputed from quantity, price and discount."""
     o = shop_orders(spark, data_dir).select(
         "order_id",
         RT.quantity_value("quantity").alias("quantity_value"),
@@ -138,10 +153,12 @@ def order_line_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_orders_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One whole raw order record per order_id (NULL ids collapse into one)."""
     return dedup_by_key(shop_orders(spark, data_dir).select(*R.ORDER_FIELDS), ["order_id"])
 
 
 def latest_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recently received trimmed record per customer id, before validation."""
     return keep_latest(RT.trim_customers(shop_customers(spark, data_dir)), ["customer_id"], ["received_at"])
 
 
@@ -149,20 +166,24 @@ def latest_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw category spelling with its row count, to reveal variants."""
     return value_counts(shop_orders(spark, data_dir), "category", "rows").select("category", F.col("rows").cast("bigint"))
 
 
 def order_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order key counts before and after deduplication."""
     return key_profile(shop_orders(spark, data_dir), "order_id")
 
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL, blank, placeholder and distinct counts of every raw text column."""
     o = null_profile(shop_orders(spark, data_dir), "shop_orders", R.ORDER_FIELDS)
     c = null_profile(shop_customers(spark, data_dir), "shop_customers", R.CUSTOMER_FIELDS)
     return o.unionByName(c)
 
 
 def product_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids delivered under more than one product name."""
     o = shop_orders(spark, data_dir).filter(F.col("product_id").isNotNull())
     out = o.groupBy("product_id").agg(
         F.countDistinct("product_name").cast("bigint").alias("names"), F.count(F.lit(1)).cast("bigint").alias("rows")
@@ -229,10 +250,12 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_orders_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver orders computed from the raw table (not stored)."""
     return RT.silver_orders(shop_orders(spark, data_dir))
 
 
 def silver_customers_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver customers computed from the raw table (not stored)."""
     return RT.silver_customers(shop_customers(spark, data_dir))
 
 
@@ -296,6 +319,7 @@ def silver_orders_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_frame(spark: SparkSession, data_dir: str, trim_order_keys: bool = False, matched_as: str | None = None) -> DataFrame:
+    """Silver orders joined to silver customers with date parts (not stored)."""
     return RT.sales_enriched(
         silver_orders_frame(spark, data_dir), silver_customers_frame(spark, data_dir),
         trim_order_keys=trim_order_keys, matched_as=matched_as,
@@ -303,14 +327,17 @@ def enriched_frame(spark: SparkSession, data_dir: str, trim_order_keys: bool = F
 
 
 def gold_dim_customer_build(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Customer dimension from silver customers; replaces table gold_dim_customer."""
     return (store or default_store(spark)).replace(RT.dim_customer(silver_customers_frame(spark, data_dir)), "gold", "gold_dim_customer")
 
 
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silver order with its customer's attributes and the order date's parts."""
     return enriched_frame(spark, data_dir)
 
 
 def enrich_orders_trimmed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales enrichment with the order's customer id trimmed before matching (opt-in)."""
     return enriched_frame(spark, data_dir, trim_order_keys=True)
 
 
@@ -320,46 +347,57 @@ def gold_sales_summary(spark: SparkSession, data_dir: str, store: TableStore | N
 
 
 def revenue_kpis_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units, orders and average order value over all silver orders."""
     return reports.revenue_kpis(enriched_frame(spark, data_dir))
 
 
 def revenue_kpis_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales KPIs per standard category."""
     return reports.revenue_kpis(enriched_frame(spark, data_dir), ["category"])
 
 
 def revenue_kpis_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales KPIs per customer state; unmatched orders form the NULL group."""
     return reports.revenue_kpis(enriched_frame(spark, data_dir), ["state"])
 
 
 def revenue_kpis_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales KPIs per product id."""
     return reports.revenue_kpis(enriched_frame(spark, data_dir), ["product_id"])
 
 
 def sales_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and orders per calendar month of the order date."""
     return reports.sales_trend(enriched_frame(spark, data_dir))
 
 
 def sales_trend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, units and orders per standard category."""
     return reports.sales_trend(enriched_frame(spark, data_dir), ["category"])
 
 
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ordering customer ids per month."""
     return reports.monthly_active(enriched_frame(spark, data_dir))
 
 
 def monthly_active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ordering customer ids per month, estimated with HyperLogLog++ (1% relative error)."""
     return reports.monthly_active(enriched_frame(spark, data_dir), approximate=True)
 
 
 def customer_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and first and last order day per order customer id."""
     return reports.customer_summary(enriched_frame(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five products by revenue within each category."""
     return reports.top_products(enriched_frame(spark, data_dir), 5)
 
 
 def order_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order totals per category."""
     return reports.value_quantiles(enriched_frame(spark, data_dir))
 
 
@@ -377,6 +415,7 @@ def orphans(enriched_with_flag: DataFrame, silver_cust: DataFrame) -> DataFrame:
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver orders that matched no silver customer, with the reason."""
     cust = silver_customers_frame(spark, data_dir)
     enriched = RT.sales_enriched(silver_orders_frame(spark, data_dir), cust, matched_as="_matched")
     return orphans(enriched, cust)
@@ -420,14 +459,17 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str, store: TableStore
 
 
 def star_fact_orders(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Order-grain fact on natural keys; replaces table fact_orders."""
     return (store or default_store(spark)).replace(reports.fact_orders(silver_orders_frame(spark, data_dir)), "gold", "fact_orders")
 
 
 def star_dim_product(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Product dimension, one row per product id; replaces table dim_product."""
     return (store or default_store(spark)).replace(reports.dim_product(silver_orders_frame(spark, data_dir)), "gold", "dim_product")
 
 
 def star_dim_date(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Date dimension, one row per order day; replaces table dim_date."""
     return (store or default_store(spark)).replace(reports.dim_date(silver_orders_frame(spark, data_dir)), "gold", "dim_date")
 
 
@@ -453,6 +495,7 @@ def identity_clusters(silver_cust: DataFrame) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver customers grouped into identity clusters by shared e-mail or phone."""
     return identity_clusters(silver_customers_frame(spark, data_dir))
 
 
@@ -482,6 +525,7 @@ def predict_categories(enriched: DataFrame) -> DataFrame:
 
 
 def category_from_product_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted standard category for orders whose category is missing or unknown."""
     return predict_categories(enriched_frame(spark, data_dir))
 
 

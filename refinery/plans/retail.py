@@ -33,6 +33,7 @@ from refinery.plans import rules as R
 
 
 def order_date_value(c: Column | str) -> Column:
+    """Order date parsed under the accepted formats (no trimming)."""
     return parse_date(c, R.DATE_FORMATS)
 
 
@@ -42,14 +43,17 @@ def customer_date_value(c: Column | str) -> Column:
 
 
 def category_value(c: Column | str) -> Column:
+    """Standard category: trimmed, upper-cased, synonyms mapped."""
     return standardize(c, R.CATEGORY_SYNONYMS)
 
 
 def status_value(c: Column | str) -> Column:
+    """ACTIVE, INACTIVE or UNKNOWN."""
     return restrict_domain(standardize(c), R.STATUS_VALUES, R.STATUS_DEFAULT)
 
 
 def gender_value(c: Column | str) -> Column:
+    """M, F or U."""
     return recode(standardize(c), R.GENDER_CODES, R.GENDER_DEFAULT)
 
 
@@ -73,14 +77,17 @@ def discount_value_percent(c: Column | str) -> Column:
 
 
 def quantity_value(c: Column | str) -> Column:
+    """Quantity as a 32-bit whole number, else NULL."""
     return read_int(c)
 
 
 def unit_price_value(c: Column | str) -> Column:
+    """Unit price as decimal(10,2), else NULL."""
     return read_decimal(c, 10, 2)
 
 
 def loyalty_points_value(c: Column | str) -> Column:
+    """Loyalty points from the digits of the text."""
     return digits_to_int(c)
 
 
@@ -175,6 +182,7 @@ def silver_customers(raw: DataFrame, load_col: str = "received_at") -> DataFrame
 
 
 def dim_customer(silver_cust: DataFrame) -> DataFrame:
+    """The customer dimension's columns of silver customers."""
     return silver_cust.select(*R.DIM_CUSTOMER_COLUMNS)
 
 
