@@ -52,3 +52,42 @@ def local_path(path: str) -> str | None:
         while path.startswith("//"):
             path = path[1:]
     return path if os.path.isabs(path) else None
+
+
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def scale_settings(total_input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings for a run over ``total_input_bytes`` of input.
+
+    Shuffles start with one partition per ``partition_bytes`` of input (at
+    least 200), and adaptive execution coalesces small partitions, splits
+    skewed join partitions and switches joins to broadcast from measured
+    sizes.  Scans split files at the same size, and streaming state goes to
+    RocksDB instead of executor memory."""
+    partitions = max(200, -(-int(total_input_bytes) // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+    }
+
+
+def apply_scale_settings(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Measure the input folder and apply :func:`scale_settings` to the session."""
+    settings = scale_settings(input_bytes(spark, data_dir))
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return settings
