@@ -20,15 +20,20 @@ from refinery.plans import rules as R
 from refinery.sources.csv import RECORD_LINE, count_fields
 from refinery.sources.tables import TableStore
 
-_STORES: dict[str, TableStore] = {}
+_STORES: dict[tuple[str, str], TableStore] = {}
 
 
-def default_store(spark: SparkSession) -> TableStore:
-    """One table store per Spark application, under the shared folder."""
-    app = spark.sparkContext.applicationId
-    if app not in _STORES:
-        _STORES[app] = TableStore.fresh(spark)
-    return _STORES[app]
+def default_store(spark: SparkSession, purpose: str = "jobs", data_dir: str | None = None) -> TableStore:
+    """One table store per Spark application and purpose, under the shared folder.
+
+    Jobs that rebuild several layers at once (the full refresh, the
+    reconciliation) use a purpose of their own, so no two jobs replace the
+    same table and a frame returned by one job stays readable; each input
+    folder gets its own store for the same reason."""
+    key = (spark.sparkContext.applicationId, purpose, data_dir or "")
+    if key not in _STORES:
+        _STORES[key] = TableStore.fresh(spark)
+    return _STORES[key]
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -227,7 +232,7 @@ def csv_malformed_lines(spark: SparkSession, data_dir: str, store: TableStore |
         _expected_fields(F.col("file_name")).cast("int").alias("expected"),
     )
     bad = counted.filter(F.col("expected").isNotNull() & (F.col("fields") != F.col("expected")))
-    return (store or default_store(spark)).replace(bad, "bronze", "quarantine_csv_lines")
+    return (store or default_store(spark, data_dir=data_dir)).replace(bad, "bronze", "quarantine_csv_lines")
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,12 +266,12 @@ def silver_customers_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_orders_build(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Clean raw orders into one row per order_id and replace table silver_orders."""
-    return (store or default_store(spark)).replace(silver_orders_frame(spark, data_dir), "silver", "silver_orders")
+    return (store or default_store(spark, data_dir=data_dir)).replace(silver_orders_frame(spark, data_dir), "silver", "silver_orders")
 
 
 def silver_customers_build(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Clean raw customers into one latest valid row per id and replace table silver_customers."""
-    return (store or default_store(spark)).replace(silver_customers_frame(spark, data_dir), "silver", "silver_customers")
+    return (store or default_store(spark, data_dir=data_dir)).replace(silver_customers_frame(spark, data_dir), "silver", "silver_customers")
 
 
 def silver_orders_quarantine(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -276,7 +281,7 @@ def silver_orders_quarantine(spark: SparkSession, data_dir: str, store: TableSto
     bad_qty = ~F.coalesce(RT.quantity_value("quantity") >= 0, F.lit(False))
     reason = F.when(~F.col("is_kept"), F.lit("duplicate")).when(bad_qty, F.lit("bad_quantity"))
     out = labeled.select("order_id", "extract_file", "received_at", "quantity", reason.alias("reason"))
-    return (store or default_store(spark)).replace(out.filter(F.col("reason").isNotNull()), "silver", "quarantine_orders")
+    return (store or default_store(spark, data_dir=data_dir)).replace(out.filter(F.col("reason").isNotNull()), "silver", "quarantine_orders")
 
 
 def silver_customers_quarantine(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -286,7 +291,7 @@ def silver_customers_quarantine(spark: SparkSession, data_dir: str, store: Table
     bad_email = ~F.coalesce(is_valid_email("email"), F.lit(False))
     reason = F.when(~F.col("is_kept"), F.lit("superseded")).when(bad_email, F.lit("invalid_email"))
     out = labeled.select("customer_id", "extract_file", "received_at", "email", reason.alias("reason"))
-    return (store or default_store(spark)).replace(out.filter(F.col("reason").isNotNull()), "silver", "quarantine_customers")
+    return (store or default_store(spark, data_dir=data_dir)).replace(out.filter(F.col("reason").isNotNull()), "silver", "quarantine_customers")
 
 
 def silver_orders_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,7 +333,7 @@ def enriched_frame(spark: SparkSession, data_dir: str, trim_order_keys: bool = F
 
 def gold_dim_customer_build(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Customer dimension from silver customers; replaces table gold_dim_customer."""
-    return (store or default_store(spark)).replace(RT.dim_customer(silver_customers_frame(spark, data_dir)), "gold", "gold_dim_customer")
+    return (store or default_store(spark, data_dir=data_dir)).replace(RT.dim_customer(silver_customers_frame(spark, data_dir)), "gold", "gold_dim_customer")
 
 
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,7 +348,7 @@ def enrich_orders_trimmed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_sales_summary(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Aggregate enriched sales and replace table gold_fact_Sales."""
-    return (store or default_store(spark)).replace(RT.sales_summary(enriched_frame(spark, data_dir)), "gold", "gold_fact_Sales")
+    return (store or default_store(spark, data_dir=data_dir)).replace(RT.sales_summary(enriched_frame(spark, data_dir)), "gold", "gold_fact_Sales")
 
 
 def revenue_kpis_overall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,7 +455,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str, store: TableStore
 
     Reading the layers back means the silver deduplication runs once, and the
     check covers what was actually published."""
-    store = store or default_store(spark)
+    store = store or default_store(spark, "reconciliation", data_dir)
     silver = store.replace(silver_orders_frame(spark, data_dir), "silver", "silver_orders")
     cust = store.replace(silver_customers_frame(spark, data_dir), "silver", "silver_customers")
     enriched = RT.sales_enriched(silver, cust, matched_as="_matched", split_null_keys=True)
@@ -460,17 +465,17 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str, store: TableStore
 
 def star_fact_orders(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Order-grain fact on natural keys; replaces table fact_orders."""
-    return (store or default_store(spark)).replace(reports.fact_orders(silver_orders_frame(spark, data_dir)), "gold", "fact_orders")
+    return (store or default_store(spark, data_dir=data_dir)).replace(reports.fact_orders(silver_orders_frame(spark, data_dir)), "gold", "fact_orders")
 
 
 def star_dim_product(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Product dimension, one row per product id; replaces table dim_product."""
-    return (store or default_store(spark)).replace(reports.dim_product(silver_orders_frame(spark, data_dir)), "gold", "dim_product")
+    return (store or default_store(spark, data_dir=data_dir)).replace(reports.dim_product(silver_orders_frame(spark, data_dir)), "gold", "dim_product")
 
 
 def star_dim_date(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Date dimension, one row per order day; replaces table dim_date."""
-    return (store or default_store(spark)).replace(reports.dim_date(silver_orders_frame(spark, data_dir)), "gold", "dim_date")
+    return (store or default_store(spark, data_dir=data_dir)).replace(reports.dim_date(silver_orders_frame(spark, data_dir)), "gold", "dim_date")
 
 
 # ---------------------------------------------------------------- identity, history, classification
@@ -511,7 +516,7 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
 
 def dim_customer_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Customer dimension with one version per change, written as table dim_customer_history."""
-    return (store or default_store(spark)).replace(customer_history(shop_customers(spark, data_dir)), "gold", "dim_customer_history")
+    return (store or default_store(spark, data_dir=data_dir)).replace(customer_history(shop_customers(spark, data_dir)), "gold", "dim_customer_history")
 
 
 def predict_categories(enriched: DataFrame) -> DataFrame:
