@@ -37,8 +37,14 @@ def default_store(spark: SparkSession, purpose: str = "jobs", data_dir: str | No
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` in ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """The Parquet table ``name`` in ``data_dir``.
+
+    Arrival times are read as session-zone timestamps, the type every layer
+    and the load stamps use."""
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if "received_at" in df.columns:
+        df = df.withColumn("received_at", F.col("received_at").cast("timestamp"))
+    return df
 
 
 def shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
