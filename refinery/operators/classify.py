@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refinery.session import shared_dir
+
 
 def tokens(text: Column) -> Column:
     """Lower-cased runs of letters and digits."""
@@ -57,6 +59,7 @@ def train_naive_bayes(df: DataFrame, text_col: str, label_col: str, labels: Sequ
 
     Only the per-label document and token totals (one row per label of the
     fixed label set) are brought to the driver."""
+    shared_dir(df.sparkSession)
     labels = tuple(labels)
     docs = df.filter(F.col(label_col).isin(list(labels)) & F.col(text_col).isNotNull())
     toks = docs.select(F.col(label_col).alias("label"), F.explode(tokens(F.col(text_col))).alias("token"))

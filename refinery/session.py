@@ -24,10 +24,12 @@ def shared_dir(spark: SparkSession) -> str:
     When unset on a local master, a fresh folder is made (once per process)
     and registered as the checkpoint folder.  On a cluster the setting is
     required, since a machine-local folder would not survive executor loss."""
+    sc = spark.sparkContext
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf)
         return conf.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

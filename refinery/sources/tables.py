@@ -8,7 +8,7 @@ layer boundary exactly as a warehouse would.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,7 @@ class TableStore:
     root: str
     prefix: str = "refinery"
     fmt: str = "parquet"
+    _made: set = field(default_factory=set, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, fmt: str = "parquet") -> "TableStore":
@@ -36,7 +37,9 @@ class TableStore:
 
     def database(self, layer: str) -> str:
         db = f"{self.prefix}_{layer}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{layer}'")
+        if db not in self._made:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{layer}'")
+            self._made.add(db)
         return db
 
     def name(self, layer: str, table: str) -> str:
