@@ -573,3 +573,21 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_file.withColumn(
         "late_share", F.when(F.col("dated_rows") > 0, F.col("late_rows") / F.col("dated_rows"))
     )
+
+
+def store_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units, orders and average order value per store location and month."""
+    silver = silver_orders_frame(spark, data_dir)
+    dated = silver.withColumns({"Year": F.year("order_date"), "Month": F.month("order_date")})
+    return reports.revenue_kpis(dated, ["store_location", "Year", "Month"])
+
+
+def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per month and payment method (trimmed, upper-cased), with
+    each method's share of the month's orders."""
+    return reports.share_of_month(
+        silver_orders_frame(spark, data_dir).withColumns(
+            {"Year": F.year("order_date"), "Month": F.month("order_date"), "payment_method": F.upper(trim_spaces("payment_method"))}
+        ),
+        "payment_method",
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.functions import date_key, read_int
@@ -40,6 +40,19 @@ def sales_trend(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return enriched.groupBy("Year", "Month", *by).agg(*_measures(with_avg=False))
 
 
+def share_of_month(df: DataFrame, by: str) -> DataFrame:
+    """Orders and revenue per month and ``by``, with the share of the month's orders.
+
+    The month totals come from a window over the already aggregated rows
+    (one per month and value), so the window never sees order rows."""
+    per = df.groupBy("Year", "Month", by).agg(
+        F.count("order_id").cast("bigint").alias("orders"), F.sum("total_amount").alias("revenue")
+    )
+    month = Window.partitionBy("Year", "Month")
+    total = F.sum("orders").over(month)
+    return per.withColumn("order_share", F.when(total > 0, F.col("orders") / total))
+
+
 def customer_summary(enriched: DataFrame) -> DataFrame:
     """Per order customer_id: matched name, orders, revenue, first and last order day."""
     return enriched.groupBy("customer_id").agg(

@@ -25,3 +25,15 @@ def test_order_status_mix_adds_up(spark, sf001):
     tot = mix.agg(F.sum("orders").alias("o"), F.sum("revenue").alias("r")).first()
     assert tot.o == overall.orders
     assert abs(tot.r - overall.revenue) <= 1e-6 * max(1.0, abs(overall.revenue))
+
+
+def test_store_and_payment_reports(spark, odd):
+    silver = jobs.silver_orders_frame(spark, odd).toPandas()
+    silver["Year"] = pd.to_datetime(silver["order_date"]).dt.year
+    stores = jobs.store_sales_summary(spark, odd).toPandas()
+    assert stores["orders"].sum() == silver["order_id"].notna().sum()
+    assert abs(stores["revenue"].sum() - silver["total_amount"].sum()) < 1e-6 * max(1.0, silver["total_amount"].abs().sum())
+    mix = jobs.payment_method_mix(spark, odd).toPandas()
+    shares = mix.dropna(subset=["order_share"]).groupby(["Year", "Month"], dropna=False)["order_share"].sum()
+    assert ((shares - 1.0).abs() < 1e-9).all()
+    assert mix["orders"].sum() == silver["order_id"].notna().sum()
