@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery.operators.model import find_hot_keys
+from refinery.plans import reports
 from refinery.plans import retail as RT
 from refinery.plans import rules as R
 from refinery.sources.csv import read_raw_csv
@@ -68,3 +69,15 @@ def full_refresh(
     hot = find_hot_keys(orders, "customer_id", HOT_KEY_SHARE)
     gold = RT.sales_summary(RT.sales_enriched(orders, customers, split_null_keys=True, hot_keys=hot))
     return store.replace(gold, "gold", "gold_fact_Sales")
+
+
+def build_star_schema(silver_orders: DataFrame, silver_customers: DataFrame, store: TableStore) -> dict[str, DataFrame]:
+    """Publish the star schema on natural keys: the order fact with its
+    product, date and customer dimensions, all in the gold layer."""
+    tables = {
+        "fact_orders": reports.fact_orders(silver_orders),
+        "dim_product": reports.dim_product(silver_orders),
+        "dim_date": reports.dim_date(silver_orders),
+        "gold_dim_customer": RT.dim_customer(silver_customers),
+    }
+    return {name: store.replace(df, "gold", name) for name, df in tables.items()}

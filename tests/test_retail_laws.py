@@ -164,3 +164,16 @@ def test_history_versions(spark, data):
     hist = jobs.customer_history(jobs.shop_customers(spark, data))
     assert hist.groupBy("customer_id", "valid_from").count().filter("count > 1").count() == 0
     assert hist.filter("is_current").count() == hist.select("customer_id").distinct().count()
+
+
+def test_star_schema_tables(spark, data):
+    from refinery.plans.pipeline import build_star_schema
+
+    store = jobs.TableStore.fresh(spark)
+    silver = jobs.silver_orders_frame(spark, data)
+    tables = build_star_schema(silver, jobs.silver_customers_frame(spark, data), store)
+    fact = tables["fact_orders"]
+    keys = tables["dim_date"].select("date_key")
+    missing = fact.filter(F.col("date_key").isNotNull()).join(keys, "date_key", "left_anti")
+    assert missing.count() == 0
+    assert fact.count() == silver.count()
