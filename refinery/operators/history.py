@@ -10,23 +10,47 @@ from pyspark.sql import functions as F
 from refinery.operators.dedup import keep_latest
 
 
-def change_history(df: DataFrame, key: str, time_col: str, attrs: Sequence[str]) -> DataFrame:
+def change_history(df: DataFrame, key: str, time_col: str, attrs: Sequence[str], bucket: str = "month") -> DataFrame:
     """Versions of each key's attributes over time.
 
-    Rows of one key and one time collapse to one (the greatest by value, as
-    ties are resolved elsewhere); then a row starts a version when any
-    attribute differs, NULL-safely, from the previous row.  Each version is
-    valid from its row's time to the next version's start."""
-    snap = keep_latest(df.select(key, time_col, *attrs), [key, time_col], list(attrs))
-    w = Window.partitionBy(key).orderBy(time_col)
-    prev = [F.lag(a).over(w) for a in attrs]
-    first = F.row_number().over(w) == 1
-    differs = F.lit(False)
-    for a, p in zip(attrs, prev):
-        differs = differs | ~F.col(a).eqNullSafe(p)
-    starts = snap.withColumn("_start", first | differs).filter(F.col("_start")).drop("_start")
-    wv = Window.partitionBy(key).orderBy(time_col)
-    out = starts.withColumn("valid_to", F.lead(time_col).over(wv)).withColumnRenamed(time_col, "valid_from")
-    return out.withColumn("is_current", F.col("valid_to").isNull()).select(
-        key, *attrs, "valid_from", "valid_to", "is_current"
+    Rows of one key and one time collapse to one (the greatest by value);
+    then a row starts a version when any attribute differs, NULL-safely, from
+    the previous row of its key.  Each version is valid from its row's time
+    to the next version's start.  Rows with a NULL key are ignored.
+
+    Windows run per key and time ``bucket`` (a ``date_trunc`` unit), never
+    per key alone, so a key with a huge history is spread over many tasks.
+    The previous row across a bucket boundary comes from a per-bucket
+    aggregate, which holds one row per key and bucket (bounded by the
+    calendar, not by the data)."""
+    attrs = list(attrs)
+    row = F.struct(*attrs)
+    base = df.filter(F.col(key).isNotNull()).select(key, time_col, *attrs)
+    snap = keep_latest(base, [key, time_col], attrs).withColumn("_b", F.date_trunc(bucket, F.col(time_col)))
+
+    in_bucket = Window.partitionBy(key, "_b").orderBy(time_col)
+    by_bucket = Window.partitionBy(key).orderBy("_b")
+
+    snap = snap.withColumn("_prev", F.lag(row).over(in_bucket))
+    carry = (
+        snap.groupBy(key, "_b")
+        .agg(F.max_by(row, F.col(time_col)).alias("_last"))
+        .withColumn("_carry", F.lag("_last").over(by_bucket))
+        .select(key, "_b", "_carry")
+    )
+    snap = snap.join(carry, [key, "_b"], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    starts = snap.filter(prev.isNull() | ~row.eqNullSafe(prev)).select(key, time_col, "_b", *attrs)
+
+    starts = starts.withColumn("_next", F.lead(time_col).over(in_bucket))
+    following = (
+        starts.groupBy(key, "_b")
+        .agg(F.min(time_col).alias("_first"))
+        .withColumn("_next_bucket", F.lead("_first").over(by_bucket))
+        .select(key, "_b", "_next_bucket")
+    )
+    out = starts.join(following, [key, "_b"], "left").select(
+        key, *attrs, F.col(time_col).alias("valid_from"),
+        F.coalesce(F.col("_next"), F.col("_next_bucket")).alias("valid_to"),
     )
+    return out.withColumn("is_current", F.col("valid_to").isNull())

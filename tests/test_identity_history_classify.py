@@ -92,3 +92,42 @@ def test_predictions_cover_unknown_categories(spark, sf001):
     )
     assert pred.count() == unknown.count()
     assert pred.filter(~F.col("predicted_category").isin(list(R.KNOWN_CATEGORIES))).count() == 0
+
+
+def _history_bruteforce(rows, attrs):
+    """Versions by walking each key's rows in time order (Python reference)."""
+    by_key = {}
+    for r in rows:
+        if r["id"] is None:
+            continue
+        by_key.setdefault(r["id"], {}).setdefault(r["ts"], []).append(tuple(r[a] for a in attrs))
+    out = []
+    for k, times in by_key.items():
+        versions = []
+        for t in sorted(times):
+            vals = max(times[t], key=lambda v: tuple((x is not None, x) for x in v))
+            if not versions or versions[-1][1] != vals:
+                versions.append((t, vals))
+        for i, (t, vals) in enumerate(versions):
+            nxt = versions[i + 1][0] if i + 1 < len(versions) else None
+            out.append((k, *vals, t, nxt, nxt is None))
+    return sorted(out, key=repr)
+
+
+def test_change_history_across_buckets_matches_bruteforce(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(400):
+        rows.append({
+            "id": rng.choice(["hot", "hot", "hot", "a", "b", None]),
+            "ts": dt.datetime(2023, 1, 1) + dt.timedelta(days=rng.randrange(0, 700)),
+            "name": rng.choice(["x", "y"]),
+            "city": rng.choice(["p", None]),
+        })
+    df = spark.createDataFrame(rows, "id string, ts timestamp, name string, city string")
+    got = sorted((tuple(r) for r in change_history(df, "id", "ts", ["name", "city"]).collect()), key=repr)
+    assert got == _history_bruteforce(rows, ["name", "city"])
+    by_day = sorted((tuple(r) for r in change_history(df, "id", "ts", ["name", "city"], bucket="day").collect()), key=repr)
+    assert by_day == got
