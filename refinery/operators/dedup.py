@@ -1,17 +1,20 @@
 """Deduplication by business key.
 
-Both operators are aggregations over the key, never windows: Spark combines
-rows map-side before the shuffle, so a hot key (a walk-in account, the NULL
-group) reaches the reducer as one row per map task instead of piling into a
-single task.  The surviving row is chosen by a total order over its columns,
-so it is one whole input row and the same on every run and partitioning.
+Survivors are picked with ``row_number() = 1`` over the key, ordered by a
+total order on the row's columns.  The filter sits directly on the window,
+so Spark applies a per-task group limit before the shuffle: a hot key (a
+walk-in account, the NULL group) reaches the reducer as at most one row per
+map task instead of piling into a single task.  The surviving row is one
+whole input row and the same on every run and partitioning; it is also the
+row that ``min`` / ``max`` over the row as a struct would pick, which
+:func:`label_survivors` relies on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,6 +32,8 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], count_as: str | None = None
     if not ordered:
         out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_as or "_n"))
         return out if count_as else out.drop("_n")
+    if not count_as:
+        return _first_by(df, keys, [F.col(c).asc_nulls_first() for c in ordered])
     aggs = [F.min(F.struct(*ordered)).alias("_row")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
@@ -42,8 +47,15 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     """One row per key: the row greatest by ``order_by`` (e.g. a load time).
     Ties are broken by the remaining columns, so one whole row survives."""
     ordered = _ordered(df, keys, order_by)
-    out = df.groupBy(*keys).agg(F.max(F.struct(*ordered)).alias("_row"))
-    return out.select(*[F.col(k) for k in keys], "_row.*").select(*df.columns)
+    if not ordered:
+        return df.select(*keys).distinct()
+    return _first_by(df, keys, [F.col(c).desc_nulls_last() for c in ordered])
+
+
+def _first_by(df: DataFrame, keys: Sequence[str], order) -> DataFrame:
+    """The first row of each key under ``order`` (a total order on the row)."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
 
 
 def label_survivors(

@@ -21,7 +21,6 @@ def test_top_k_limits_before_the_shuffle(spark, sf001):
 def test_summary_needs_no_distinct_expansion(spark, sf001):
     plan = _plan(RT.sales_summary(jobs.enriched_frame(spark, sf001)))
     assert "Expand" not in plan
-    assert "partial_min(struct(" in plan and "partial_max(struct(" in plan
 
 
 def test_profile_counts_distinct_values_without_distinct_aggregates(spark, sf001):
@@ -32,6 +31,14 @@ def test_profile_counts_distinct_values_without_distinct_aggregates(spark, sf001
 def test_quantity_filter_stays_above_deduplication(spark, sf001):
     plan = _plan(jobs.silver_orders_frame(spark, sf001))
     lines = plan.split("\n")
-    agg = next(i for i, line in enumerate(lines) if "SortAggregate" in line and "partial_" not in line)
+    window = next(i for i, line in enumerate(lines) if "Window [" in line)
     filt = next(i for i, line in enumerate(lines) if "Filter" in line and "RLIKE" in line)
-    assert filt < agg
+    assert filt < window
+
+
+def test_dedup_limits_each_key_before_the_shuffle(spark, sf001):
+    for df in (jobs.silver_orders_frame(spark, sf001), jobs.latest_customer_rows(spark, sf001)):
+        lines = _plan(df).split("\n")
+        exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+        partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+        assert partial and partial[-1] > exchange
