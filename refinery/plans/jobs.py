@@ -591,3 +591,8 @@ def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "payment_method",
     )
+
+
+def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores per matched customer, for segmentation."""
+    return reports.rfm_segments(enriched_frame(spark, data_dir))

@@ -130,3 +130,46 @@ def dim_date(silver_ord: DataFrame) -> DataFrame:
         F.quarter(d).alias("Quarter"),
         (F.weekday(d) + 1).alias("day_of_week"),
     )
+
+
+# ---------------------------------------------------------------- customer segments
+
+
+def rfm_segments(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Recency, frequency and monetary scores (1 to 5) per matched customer.
+
+    Recency counts days from the customer's last order to the latest order day
+    in the data; frequency is the number of orders; monetary the revenue.
+    Quintile cut points come from ``percentile_approx`` as one row of twelve
+    numbers (bounded whatever the data size), which is brought to the driver
+    and turned into ``when`` expressions, so scoring needs no join."""
+    matched = enriched.filter(F.col("customer_name").isNotNull() & F.col("customer_id").isNotNull())
+    latest = matched.agg(F.max("order_date").alias("d")).first()["d"]
+    per = matched.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count("order_id").cast("bigint").alias("frequency"),
+        F.sum("total_amount").alias("monetary"),
+    )
+    per = per.withColumn(
+        "recency_days", F.datediff(F.lit(latest), F.col("last_order_date")) if latest else F.lit(None).cast("int")
+    )
+    qs = [0.2, 0.4, 0.6, 0.8]
+    cuts = per.agg(
+        *[F.percentile_approx(c, qs, accuracy).alias(c) for c in ("recency_days", "frequency", "monetary")]
+    ).first()
+
+    def score(c: str, higher_is_better: bool):
+        bounds = cuts[c] or []
+        s = F.lit(1)
+        for b in bounds:
+            s = s + F.when(F.col(c) > F.lit(b), 1).otherwise(0)
+        s = F.when(F.col(c).isNull(), F.lit(None)).otherwise(s)
+        return (s if higher_is_better else F.lit(6) - s).cast("int")
+
+    scored = per.select(
+        "customer_id", "last_order_date", "recency_days", "frequency", "monetary",
+        score("recency_days", False).alias("r_score"),
+        score("frequency", True).alias("f_score"),
+        score("monetary", True).alias("m_score"),
+    )
+    return scored.withColumn("segment", F.concat_ws("", "r_score", "f_score", "m_score"))

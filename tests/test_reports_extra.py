@@ -37,3 +37,20 @@ def test_store_and_payment_reports(spark, odd):
     shares = mix.dropna(subset=["order_share"]).groupby(["Year", "Month"], dropna=False)["order_share"].sum()
     assert ((shares - 1.0).abs() < 1e-9).all()
     assert mix["orders"].sum() == silver["order_id"].notna().sum()
+
+
+def test_rfm_scores(spark, odd):
+    seg = jobs.customer_rfm_segments(spark, odd).toPandas()
+    enriched = jobs.sales_enriched(spark, odd).toPandas()
+    matched = enriched[enriched["customer_name"].notna() & enriched["customer_id"].notna()]
+    assert len(seg) == matched["customer_id"].nunique()
+    for c in ("r_score", "f_score", "m_score"):
+        vals = seg[c].dropna()
+        assert vals.between(1, 5).all()
+    by_f = seg.sort_values("frequency")
+    assert by_f["f_score"].is_monotonic_increasing
+    by_r = seg.dropna(subset=["recency_days"]).sort_values("recency_days")
+    assert seg[seg["recency_days"].isna()]["r_score"].isna().all()
+    assert by_r["r_score"].is_monotonic_decreasing
+    freq = matched.groupby("customer_id")["order_id"].nunique()
+    assert (seg.set_index("customer_id")["frequency"] == freq.reindex(seg["customer_id"]).values).all()
