@@ -596,3 +596,14 @@ def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores per matched customer, for segmentation."""
     return reports.rfm_segments(enriched_frame(spark, data_dir))
+
+
+def discount_impact_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross value, revenue and discount given per standard category, over orders with a total."""
+    return reports.discount_impact(enriched_frame(spark, data_dir), ["category"])
+
+
+def return_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, returned or cancelled orders and the return rate per product id."""
+    silver = silver_orders_frame(spark, data_dir)
+    return reports.return_rate(silver, "product_id")

@@ -173,3 +173,30 @@ def rfm_segments(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
         score("monetary", True).alias("m_score"),
     )
     return scored.withColumn("segment", F.concat_ws("", "r_score", "f_score", "m_score"))
+
+
+# ---------------------------------------------------------------- discounts and returns
+
+# Order statuses, trimmed and upper-cased, that take an order back.
+RETURN_STATUSES = ("RETURNED", "CANCELLED")
+
+
+def discount_impact(enriched: DataFrame, by: Sequence[str] = ("category",)) -> DataFrame:
+    """Gross value (quantity x price), revenue after discount, and the discount given, per group."""
+    gross = (read_int("quantity") * F.col("unit_price")).cast("double")
+    rows = enriched.select(*by, gross.alias("_gross"), "total_amount")
+    valued = rows.filter(F.col("total_amount").isNotNull())
+    return valued.groupBy(*by).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.sum("_gross").alias("gross_value"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum(F.col("_gross") - F.col("total_amount")).alias("discount_given"),
+    )
+
+
+def return_rate(enriched: DataFrame, by: str = "product_id", statuses: Sequence[str] = RETURN_STATUSES) -> DataFrame:
+    """Orders, returned or cancelled orders and their share, per group."""
+    status = F.upper(F.trim(F.col("order_status")))
+    back = F.count(F.when(status.isin(list(statuses)) & F.col("order_id").isNotNull(), 1)).cast("bigint")
+    out = enriched.groupBy(by).agg(F.count("order_id").cast("bigint").alias("orders"), back.alias("returned"))
+    return out.withColumn("return_rate", F.when(F.col("orders") > 0, F.col("returned") / F.col("orders")))

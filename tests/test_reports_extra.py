@@ -54,3 +54,19 @@ def test_rfm_scores(spark, odd):
     assert by_r["r_score"].is_monotonic_decreasing
     freq = matched.groupby("customer_id")["order_id"].nunique()
     assert (seg.set_index("customer_id")["frequency"] == freq.reindex(seg["customer_id"]).values).all()
+
+
+def test_discount_and_return_reports(spark, odd):
+    enriched = jobs.sales_enriched(spark, odd).toPandas()
+    valued = enriched[enriched["total_amount"].notna()].copy()
+    q = pd.to_numeric(valued["quantity"].str.strip(), errors="coerce")
+    gross = (q * valued["unit_price"].astype(float)).sum()
+    imp = jobs.discount_impact_by_category(spark, odd).toPandas()
+    assert imp["orders"].sum() == len(valued)
+    assert abs(imp["gross_value"].sum() - gross) <= 1e-6 * max(1.0, abs(gross))
+    assert abs((imp["gross_value"] - imp["revenue"] - imp["discount_given"]).abs().max()) < 1e-6 * max(1.0, abs(gross))
+    silver = jobs.silver_orders_frame(spark, odd).toPandas()
+    rr = jobs.return_rate_by_product(spark, odd).toPandas()
+    back = silver["order_status"].fillna("").str.strip().str.upper().isin(["RETURNED", "CANCELLED"])
+    assert rr["returned"].sum() == (back & silver["order_id"].notna()).sum()
+    assert rr["return_rate"].dropna().between(0, 1).all()
