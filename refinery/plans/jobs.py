@@ -15,6 +15,7 @@ from refinery.operators.history import change_history
 from refinery.operators.identity import cluster_sizes, connected_components
 from refinery.operators.profile import key_profile, null_profile, value_counts
 from refinery.plans import reports
+from refinery.plans.pipeline import build_star_schema
 from refinery.plans import retail as RT
 from refinery.plans import rules as R
 from refinery.sources.csv import RECORD_LINE, count_fields
@@ -470,8 +471,12 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str, store: TableStore
 
 
 def star_fact_orders(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Order-grain fact on natural keys; replaces table fact_orders."""
-    return (store or default_store(spark, data_dir=data_dir)).replace(reports.fact_orders(silver_orders_frame(spark, data_dir)), "gold", "fact_orders")
+    """Order-grain fact on natural keys, published with its product, date and
+    customer dimensions (tables fact_orders, dim_product, dim_date, gold_dim_customer
+    of a star-schema store); returns the fact."""
+    store = store or default_store(spark, "star_schema", data_dir)
+    tables = build_star_schema(silver_orders_frame(spark, data_dir), silver_customers_frame(spark, data_dir), store)
+    return tables["fact_orders"]
 
 
 def star_dim_product(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
