@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.functions import is_valid_email, read_int, trim_spaces
+from refinery.functions import is_valid_email, trim_spaces
 from refinery.operators.classify import train_naive_bayes
 from refinery.operators.dedup import dedup_by_key, keep_latest, label_survivors
 from refinery.operators.history import change_history
