@@ -67,3 +67,46 @@ def _ref_date(y, m, d):
 def test_dates_match_calendar(spark, parts):
     texts = [_text(*p) for p in parts]
     assert _run(spark, texts, RT.order_date_value) == [_ref_date(y, m, d) for y, m, d, _ in parts]
+
+
+EMAIL_PIECES = st.sampled_from(["a", "Z", "0", "+", "_", ".", "-", "@", "ex", "com", "c", " ", "é", "\n", "\r\n", "..", "@@"])
+EMAILS = st.lists(st.lists(EMAIL_PIECES, min_size=1, max_size=8).map("".join), min_size=20, max_size=60)
+EMAIL_RE = r"[A-Za-z0-9+_.-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+
+
+def _ref_email(s):
+    for end in ("", "\n", "\r\n", "\r", "\u0085", "\u2028", "\u2029"):
+        if end and not s.endswith(end):
+            continue
+        body = s[: len(s) - len(end)] if end else s
+        if re.fullmatch(EMAIL_RE, body):
+            return True
+    return False
+
+
+@settings(max_examples=8, deadline=None)
+@given(EMAILS)
+def test_email_matches_reference(spark, values):
+    from refinery.functions import is_valid_email
+
+    assert _run(spark, values, is_valid_email) == [_ref_email(v) for v in values]
+
+
+def _ref_percent(s):
+    if s is None:
+        return 0.0
+    if s == "ten":
+        return 0.1
+    t = s.strip(" ")
+    num = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    if re.fullmatch(num + "%", t):
+        return float(t[:-1]) / 100.0
+    if re.fullmatch(r"\s*" + num + r"\s*", s):
+        return float(s.strip(WS))
+    return None
+
+
+@settings(max_examples=8, deadline=None)
+@given(TEXTS)
+def test_percent_discount_matches_reference(spark, values):
+    assert _run(spark, values, RT.discount_value_percent) == [_ref_percent(v) for v in values]
