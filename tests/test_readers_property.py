@@ -110,3 +110,27 @@ def _ref_percent(s):
 @given(TEXTS)
 def test_percent_discount_matches_reference(spark, values):
     assert _run(spark, values, RT.discount_value_percent) == [_ref_percent(v) for v in values]
+
+
+LINE_PIECES = st.sampled_from([",", '"', "a", " ", "b,c", '""', "x"])
+LINES = st.lists(st.lists(LINE_PIECES, min_size=1, max_size=10).map("".join), min_size=20, max_size=60)
+
+
+def _ref_fields(line):
+    inside, commas = False, 0
+    for ch in line:
+        if ch == '"':
+            inside = not inside
+        elif ch == "," and not inside:
+            commas += 1
+    return commas + 1
+
+
+@settings(max_examples=8, deadline=None)
+@given(LINES)
+def test_field_count_matches_quote_toggling(spark, lines):
+    from pyspark.sql import functions as F
+
+    from refinery.sources.csv import count_fields
+
+    assert _run(spark, lines, lambda c: count_fields(F.col(c))) == [_ref_fields(v) for v in lines]
