@@ -134,3 +134,22 @@ def test_field_count_matches_quote_toggling(spark, lines):
     from refinery.sources.csv import count_fields
 
     assert _run(spark, lines, lambda c: count_fields(F.col(c))) == [_ref_fields(v) for v in lines]
+
+
+WORD_PIECES = st.sampled_from(["electronic", "Home and Living", "FASHION", "active", "Inactive", "male", "FEMALE",
+                               "toys", " ", "é", "\t", "x", "Beauté"])
+WORDS = st.lists(st.lists(WORD_PIECES, min_size=1, max_size=3).map("".join), min_size=20, max_size=60)
+
+
+@settings(max_examples=6, deadline=None)
+@given(WORDS)
+def test_standardisation_laws(spark, values):
+    variants = [f"  {v.upper()} " for v in values]
+    cat = _run(spark, values, RT.category_value)
+    assert _run(spark, variants, RT.category_value) == cat
+    assert _run(spark, cat, RT.category_value) == cat
+    status = _run(spark, values + variants, RT.status_value)
+    assert set(status) <= {"ACTIVE", "INACTIVE", "UNKNOWN"}
+    assert status[: len(values)] == status[len(values):]
+    gender = _run(spark, values + variants, RT.gender_value)
+    assert set(gender) <= {"M", "F", "U"} and gender[: len(values)] == gender[len(values):]
