@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refinery.llm.scratch import bound_batches
+
 SAMPLE_DOCS = 1500
 PIECE_BYTES = 1024
 DICTIONARY_BYTES = 1 << 15
@@ -103,6 +105,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_doc
 def add_score(docs: DataFrame, model: QualityModel, text: str = "text", result: str = "score") -> DataFrame:
     """``docs`` with the probability that a text is good.  A NULL text is scored
     like an empty one: by the curve alone."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refinery.llm.scratch import bound_batches
+
 #: Elements whose text is never shown, or belongs to a form control.
 HIDDEN = ("head", "title", "script", "style", "noscript", "template", "svg", "math", "iframe", "object", "textarea", "select", "button", "canvas", "audio", "video", "option", "datalist")
 #: Elements that run with the text around them.
@@ -185,6 +187,7 @@ def main_text(page: str | None, tree=None) -> str:
 def add_main_text(pages: DataFrame, labelled: Sequence[tuple[Sequence[float], int]] = LABELLED, source: str = "html", result: str = "text") -> DataFrame:
     """``pages`` with the main text of each page in ``result``: kept blocks in page
     order, joined by one space.  Empty for a page that is NULL or has none."""
+    bound_batches(pages.sparkSession)
     tree = fit_tree(np.array([x for x, _ in labelled], dtype=float), np.array([y for _, y in labelled]))
 
     @F.pandas_udf("string")

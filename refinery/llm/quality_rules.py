@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refinery.llm.scratch import bound_batches
 from refinery.llm.words import hash_words, windows, word_bounds
 
 SAMPLE_ROWS = 1000
@@ -124,6 +125,7 @@ def judge(
 
     A NULL text counts as empty.  Repeated rows are judged alike, and an
     existing column called ``result`` is replaced."""
+    bound_batches(docs.sparkSession)
     ordered = rule_order(docs.select(text), rules)
     schema = ", ".join(["rejected_by string", *(f"{m} long" for m in measures)])
 

@@ -11,10 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from refinery.session import run_dir
 
 
+BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 500
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send at most ``BATCH_ROWS`` rows at once to Python workers of this session.
+    Spark's default counts on short rows; thousands of whole texts would fill
+    an executor's memory."""
+    spark.conf.set(BATCH, str(min(BATCH_ROWS, int(spark.conf.get(BATCH)))))
+
+
 class Scratch:
     """Tables of one run.  ``drop`` removes only what ``keep`` wrote."""
 
     def __init__(self, spark: SparkSession, purpose: str):
+        bound_batches(spark)
         self.spark = spark
         self.folder = run_dir(spark, purpose)
         self.written: set[str] = set()

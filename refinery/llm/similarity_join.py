@@ -30,6 +30,7 @@ from refinery.llm.sketches import fold_table
 from refinery.llm.words import mix, shingle_set
 
 COUNT_CELLS = 1 << 20
+ID_BITS = 1 << 24
 _CELL = np.uint64(COUNT_CELLS - 1)
 _ENTRY = "entry long, n long, p0 long, p1 long, p2 long, p3 long"
 
@@ -53,6 +54,17 @@ def _count_shingles(texts: DataFrame, size: int) -> np.ndarray:
     return total[0] if len(total) else np.zeros(COUNT_CELLS, dtype=np.int64)
 
 
+def _id_filter(hashes: DataFrame) -> np.ndarray:
+    def sketch(batches: Iterator[pd.DataFrame]) -> np.ndarray:
+        held = np.zeros(ID_BITS, dtype=bool)
+        for batch in batches:
+            held[batch.iloc[:, 0].to_numpy() & (ID_BITS - 1)] = True
+        return np.packbits(held)[None, :]
+
+    bits = fold_table(hashes, sketch, np.bitwise_or)
+    return bits[0] if len(bits) else np.zeros(ID_BITS // 8, dtype=np.uint8)
+
+
 def _classes(shingles: np.ndarray) -> np.ndarray:
     """Parity of the set's size in each of 256 classes of n-grams, as 4 words.
     Two sets differ in at least as many n-grams as these bits differ."""
@@ -115,25 +127,36 @@ def alike_groups(
     buckets = scratch.keep(
         prefix.groupBy("gram")
         .agg(F.min("entry").alias("low"), F.max("entry").alias("high"), F.min(F.struct("at", "n", "entry")).alias("centre"))
-        .where("low <> high").select("gram", F.col("centre.entry").alias("centre")),
+        .where("low <> high").select("gram", F.col("centre.entry").alias("centre"), F.col("centre.at").alias("centre_at")),
         "buckets",
     )
-    placed = scratch.keep(prefix.join(buckets, "gram").select("gram", "at", "entry", "n", "centre").distinct(), "placed")
+    placed = scratch.keep(prefix.join(buckets, "gram").select("gram", "at", "entry", "n", "centre", "centre_at").distinct(), "placed")
 
-    # Whole sets of the entries that share a bucket, each from one document.
     entries = sets.where("entry IS NOT NULL").groupBy("entry").agg(
         F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "p0", "p1", "p2", "p3"))
     )
     shared = scratch.keep(entries.join(placed.select("entry").distinct(), "entry"), "shared")
 
-    @F.pandas_udf("binary")
-    def grams(texts: pd.Series, entries: pd.Series) -> pd.Series:
-        found = (shingle_set(t, size) for t in texts)
-        return pd.Series([s.tobytes() if _signature(s) == e else None for s, e in zip(found, entries)], dtype=object)
+    def whole_sets(pairs: DataFrame, name: str) -> DataFrame:
+        """(entry, grams) of the entries in ``pairs``, each read from one document.
 
-    texts = docs.select("doc_id", "text").join(shared.select("entry", "doc_id"), "doc_id")
-    texts = texts.select("entry", grams("text", "entry").alias("grams")).where("grams IS NOT NULL")
-    whole = scratch.keep(texts.dropDuplicates(["entry"]), "whole")
+        A fixed-size filter on the ids keeps all other texts where they are."""
+        wanted = pairs.select(F.col("x").alias("entry")).union(pairs.select("y")).distinct()
+        wanted = scratch.keep(wanted.join(shared, "entry").select("entry", F.xxhash64("doc_id").alias("h")), f"{name}-wanted")
+        bits = spark.sparkContext.broadcast(_id_filter(wanted.select("h")))
+
+        @F.pandas_udf("boolean")
+        def perhaps(hashes: pd.Series) -> pd.Series:
+            cells = hashes.to_numpy() & (ID_BITS - 1)
+            return pd.Series((bits.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool))
+
+        @F.pandas_udf("entry long, grams binary")
+        def grams(texts: pd.Series) -> pd.DataFrame:
+            found = [shingle_set(t, size) for t in texts]
+            return pd.DataFrame({"entry": [_signature(s) for s in found], "grams": [s.tobytes() for s in found]}, dtype=object)
+
+        texts = docs.where(F.col("doc_id").isNotNull() & perhaps(F.xxhash64("doc_id"))).select(grams("text").alias("s")).select("s.*")
+        return scratch.keep(texts.join(wanted, "entry", "left_semi").dropDuplicates(["entry"]), f"{name}-whole")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         @F.pandas_udf("boolean")
@@ -146,20 +169,18 @@ def alike_groups(
             return pd.Series(out, dtype=bool)
 
         pairs = scratch.keep(pairs.distinct(), f"{name}-pairs")
+        whole = whole_sets(pairs, name)
         both = pairs.join(whole.select(F.col("entry").alias("x"), F.col("grams").alias("gx")), "x").join(
             whole.select(F.col("entry").alias("y"), F.col("grams").alias("gy")), "y"
         )
         return scratch.keep(both.where(linked("gx", "gy")).select("x", "y"), name)
 
     rows = placed.join(shared.select("entry", "p0", "p1", "p2", "p3"), "entry")
-    middle = shared.select(F.col("entry").alias("centre"), "n", "p0", "p1", "p2", "p3")
-    near = verified(
-        rows.alias("a").join(middle.alias("b"), F.col("a.centre") == F.col("b.centre"))
-        .where(F.col("a.entry") != F.col("b.centre"))
-        .where((100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")))
-        .select(F.least("a.entry", "a.centre").alias("x"), F.greatest("a.entry", "a.centre").alias("y")),
-        "near",
-    )
+    middle = shared.select(F.col("entry").alias("centre"), *(F.col(c).alias(f"centre_{c}") for c in ("n", "p0", "p1", "p2", "p3")))
+    apart = rows.where("entry <> centre").join(middle, "centre")
+    ends = ("n", "at", "p0", "p1", "p2", "p3")
+    apart = apart.select("entry", "centre", F.struct(*ends).alias("a"), F.struct(*(F.col(f"centre_{c}").alias(c) for c in ends)).alias("b"))
+    near = verified(apart.where(_may_link(percent)).select(F.least("entry", "centre").alias("x"), F.greatest("entry", "centre").alias("y")), "near")
     found = connected_groups(near, scratch, "near")
 
     # In each bucket, entries outside the central entry's group meet all others.
@@ -168,7 +189,7 @@ def alike_groups(
         rows.join(group.withColumnRenamed("node", "entry"), "entry", "left")
         .withColumn("root", F.coalesce("root", "entry"))
         .join(group.select(F.col("node").alias("centre"), F.col("root").alias("centre_root")), "centre", "left")
-        .withColumn("apart", F.col("root") != F.coalesce("centre_root", "centre")).drop("centre", "centre_root"),
+        .withColumn("apart", F.col("root") != F.coalesce("centre_root", "centre")).drop("centre", "centre_at", "centre_root"),
         "grouped",
     )
     a, b = grouped.where("apart").alias("a"), grouped.alias("b")
