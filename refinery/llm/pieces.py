@@ -202,8 +202,8 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", result: str = "ids
         vocabulary = _vocabulary(shared.value)
         for batch in texts:
             out: list = []
-            for at in range(0, len(batch), 500):
-                out += [np.array(x, dtype=np.int32) for x in vocabulary.encode([" " + t if t else "" for t in batch[at : at + 500]])]
+            for at in range(0, len(batch), 32):
+                out += [np.array(x, dtype=np.int32) for x in vocabulary.encode([" " + t if t else "" for t in batch[at : at + 32]])]
             yield pd.Series(out, dtype=object)
 
     is_long = F.coalesce(F.length(text) > chunk, F.lit(False))

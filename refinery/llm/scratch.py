@@ -12,7 +12,7 @@ from refinery.session import run_dir
 
 
 BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
-BATCH_ROWS = 500
+BATCH_ROWS = 128
 
 
 def bound_batches(spark: SparkSession) -> None:
