@@ -18,7 +18,7 @@ from refinery.plans import jobs
 # Helpers in the jobs module that are not jobs themselves.
 _NOT_JOBS = {
     "default_store", "read_input", "shop_orders", "shop_customers", "extract_lines", "silver_orders_frame",
-    "silver_customers_frame", "enriched_frame", "orphans", "reconcile", "identity_clusters", "customer_history",
+    "silver_customers_frame", "stored_silver", "enriched_frame", "dated_orders", "orphans", "reconcile", "identity_clusters", "customer_history",
     "predict_categories",
 }
 

@@ -7,16 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refinery.operators.dedup import keep_latest
-
 
 def change_history(df: DataFrame, key: str, time_col: str, attrs: Sequence[str], bucket: str = "month") -> DataFrame:
     """Versions of each key's attributes over time.
 
-    Rows of one key and one time collapse to one (the greatest by value);
-    then a row starts a version when any attribute differs, NULL-safely, from
-    the previous row of its key.  Each version is valid from its row's time
-    to the next version's start.  Rows with a NULL key are ignored.
+    A row starts a version when any attribute differs, NULL-safely, from the
+    previous row of its key, in order of time and then of attribute values.
+    Each version is valid from its row's time to the next version's start; of
+    several versions that start at one time only the last has any duration,
+    and only it is returned.  Rows with a NULL key are ignored.
 
     Windows run per key and time ``bucket`` (a ``date_trunc`` unit), never
     per key alone, so a key with a huge history is spread over many tasks.
@@ -26,15 +25,15 @@ def change_history(df: DataFrame, key: str, time_col: str, attrs: Sequence[str],
     attrs = list(attrs)
     row = F.struct(*attrs)
     base = df.filter(F.col(key).isNotNull()).select(key, time_col, *attrs)
-    snap = keep_latest(base, [key, time_col], attrs).withColumn("_b", F.date_trunc(bucket, F.col(time_col)))
+    snap = base.distinct().withColumn("_b", F.date_trunc(bucket, F.col(time_col)))
 
-    in_bucket = Window.partitionBy(key, "_b").orderBy(time_col)
+    in_bucket = Window.partitionBy(key, "_b").orderBy(time_col, *attrs)
     by_bucket = Window.partitionBy(key).orderBy("_b")
 
     snap = snap.withColumn("_prev", F.lag(row).over(in_bucket))
     carry = (
         snap.groupBy(key, "_b")
-        .agg(F.max_by(row, F.col(time_col)).alias("_last"))
+        .agg(F.max_by(row, F.struct(time_col, *attrs)).alias("_last"))
         .withColumn("_carry", F.lag("_last").over(by_bucket))
         .select(key, "_b", "_carry")
     )
@@ -53,4 +52,5 @@ def change_history(df: DataFrame, key: str, time_col: str, attrs: Sequence[str],
         key, *attrs, F.col(time_col).alias("valid_from"),
         F.coalesce(F.col("_next"), F.col("_next_bucket")).alias("valid_to"),
     )
+    out = out.filter(~F.col("valid_from").eqNullSafe(F.col("valid_to")))
     return out.withColumn("is_current", F.col("valid_to").isNull())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from refinery.session import shared_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its component.
 
     ``nodes``: one column ``node`` (unique, non-NULL).  ``edges``: ``node``,
@@ -25,7 +25,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     shared_dir(nodes.sparkSession)
     links = edges.select("node", "token").filter(F.col("token").isNotNull()).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         by_token = links.join(labels, "node").groupBy("token").agg(F.min("label").alias("tl"))
         offer = links.join(by_token, "token").groupBy("node").agg(F.min("tl").alias("offer"))
         hooked = labels.join(offer, "node", "left").select(
@@ -41,7 +41,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def cluster_sizes(labels: DataFrame, id_col: str = "node") -> DataFrame:

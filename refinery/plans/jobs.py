@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions import is_valid_email, trim_spaces
+from refinery.functions.dates import date_parts
 from refinery.operators.classify import train_naive_bayes
 from refinery.operators.dedup import dedup_by_key, keep_latest, label_survivors
 from refinery.operators.history import change_history
 from refinery.operators.identity import cluster_sizes, connected_components
+from refinery.operators.model import find_hot_keys
 from refinery.operators.profile import key_profile, null_profile, value_counts
 from refinery.plans import reports
-from refinery.plans.pipeline import build_star_schema
+from refinery.plans.pipeline import HOT_KEY_SHARE, build_star_schema
 from refinery.plans import retail as RT
 from refinery.plans import rules as R
+from refinery.session import run_dir
 from refinery.sources.csv import RECORD_LINE, count_fields
 from refinery.sources.tables import TableStore
 
@@ -330,12 +333,30 @@ def silver_orders_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gold
 
 
+def stored_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Silver orders and customers, each computed once and written to a folder of this call."""
+    folder = run_dir(spark, "silver")
+    frames = {"orders": silver_orders_frame(spark, data_dir), "customers": silver_customers_frame(spark, data_dir)}
+    for name, frame in frames.items():
+        frame.write.parquet(f"{folder}/{name}")
+    return tuple(spark.read.schema(frame.schema).parquet(f"{folder}/{name}") for name, frame in frames.items())
+
+
 def enriched_frame(spark: SparkSession, data_dir: str, trim_order_keys: bool = False, matched_as: str | None = None) -> DataFrame:
-    """Silver orders joined to silver customers with date parts (not stored)."""
-    return RT.sales_enriched(
-        silver_orders_frame(spark, data_dir), silver_customers_frame(spark, data_dir),
-        trim_order_keys=trim_order_keys, matched_as=matched_as,
-    )
+    """Silver orders joined to silver customers with date parts.
+
+    Both sides are stored first, so orders without a customer id bypass the
+    join and those of very frequent ids are spread over all tasks."""
+    orders, customers = stored_silver(spark, data_dir)
+    if trim_order_keys:
+        orders = orders.withColumn("customer_id", trim_spaces("customer_id"))
+    hot = find_hot_keys(orders, "customer_id", HOT_KEY_SHARE)
+    return RT.sales_enriched(orders, customers, matched_as=matched_as, split_null_keys=True, hot_keys=hot)
+
+
+def dated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver orders with date parts, for reports that use no customer attribute."""
+    return silver_orders_frame(spark, data_dir).withColumns(date_parts("order_date"))
 
 
 def gold_dim_customer_build(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -360,12 +381,12 @@ def gold_sales_summary(spark: SparkSession, data_dir: str, store: TableStore | N
 
 def revenue_kpis_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units, orders and average order value over all silver orders."""
-    return reports.revenue_kpis(enriched_frame(spark, data_dir))
+    return reports.revenue_kpis(dated_orders(spark, data_dir))
 
 
 def revenue_kpis_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales KPIs per standard category."""
-    return reports.revenue_kpis(enriched_frame(spark, data_dir), ["category"])
+    return reports.revenue_kpis(dated_orders(spark, data_dir), ["category"])
 
 
 def revenue_kpis_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,42 +396,42 @@ def revenue_kpis_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_kpis_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales KPIs per product id."""
-    return reports.revenue_kpis(enriched_frame(spark, data_dir), ["product_id"])
+    return reports.revenue_kpis(dated_orders(spark, data_dir), ["product_id"])
 
 
 def sales_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and orders per calendar month of the order date."""
-    return reports.sales_trend(enriched_frame(spark, data_dir))
+    return reports.sales_trend(dated_orders(spark, data_dir))
 
 
 def sales_trend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, units and orders per standard category."""
-    return reports.sales_trend(enriched_frame(spark, data_dir), ["category"])
+    return reports.sales_trend(dated_orders(spark, data_dir), ["category"])
 
 
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ordering customer ids per month."""
-    return reports.monthly_active(enriched_frame(spark, data_dir))
+    return reports.monthly_active(dated_orders(spark, data_dir))
 
 
 def monthly_active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ordering customer ids per month, estimated with HyperLogLog++ (1% relative error)."""
-    return reports.monthly_active(enriched_frame(spark, data_dir), approximate=True)
+    return reports.monthly_active(dated_orders(spark, data_dir), approximate=True)
 
 
 def customer_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and first and last order day per order customer id."""
-    return reports.customer_summary(enriched_frame(spark, data_dir))
+    return reports.customer_summary(dated_orders(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five products by revenue within each category."""
-    return reports.top_products(enriched_frame(spark, data_dir), 5)
+    return reports.top_products(dated_orders(spark, data_dir), 5)
 
 
 def order_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile order totals per category."""
-    return reports.value_quantiles(enriched_frame(spark, data_dir))
+    return reports.value_quantiles(dated_orders(spark, data_dir))
 
 
 def orphans(enriched_with_flag: DataFrame, silver_cust: DataFrame) -> DataFrame:
@@ -428,9 +449,10 @@ def orphans(enriched_with_flag: DataFrame, silver_cust: DataFrame) -> DataFrame:
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver orders that matched no silver customer, with the reason."""
-    cust = silver_customers_frame(spark, data_dir)
-    enriched = RT.sales_enriched(silver_orders_frame(spark, data_dir), cust, matched_as="_matched")
-    return orphans(enriched, cust)
+    orders, customers = stored_silver(spark, data_dir)
+    hot = find_hot_keys(orders, "customer_id", HOT_KEY_SHARE)
+    enriched = RT.sales_enriched(orders, customers, matched_as="_matched", split_null_keys=True, hot_keys=hot)
+    return orphans(enriched, customers)
 
 
 def reconcile(silver: DataFrame, gold: DataFrame, orphan_rows: DataFrame) -> DataFrame:
@@ -475,7 +497,7 @@ def star_fact_orders(spark: SparkSession, data_dir: str, store: TableStore | Non
     customer dimensions (tables fact_orders, dim_product, dim_date, gold_dim_customer
     of a star-schema store); returns the fact."""
     store = store or default_store(spark, "star_schema", data_dir)
-    tables = build_star_schema(silver_orders_frame(spark, data_dir), silver_customers_frame(spark, data_dir), store)
+    tables = build_star_schema(*stored_silver(spark, data_dir), store)
     return tables["fact_orders"]
 
 
@@ -542,7 +564,7 @@ def predict_categories(enriched: DataFrame) -> DataFrame:
 
 def category_from_product_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted standard category for orders whose category is missing or unknown."""
-    return predict_categories(enriched_frame(spark, data_dir))
+    return predict_categories(dated_orders(spark, data_dir))
 
 
 # ---------------------------------------------------------------- delivery and status reports
@@ -600,12 +622,12 @@ def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores per matched customer, for segmentation."""
-    return reports.rfm_segments(enriched_frame(spark, data_dir))
+    return reports.rfm_segments(enriched_frame(spark, data_dir, matched_as="_matched"), "_matched")
 
 
 def discount_impact_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross value, revenue and discount given per standard category, over orders with a total."""
-    return reports.discount_impact(enriched_frame(spark, data_dir), ["category"])
+    return reports.discount_impact(dated_orders(spark, data_dir), ["category"])
 
 
 def return_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

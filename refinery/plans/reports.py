@@ -135,15 +135,16 @@ def dim_date(silver_ord: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- customer segments
 
 
-def rfm_segments(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Recency, frequency and monetary scores (1 to 5) per matched customer.
+def rfm_segments(enriched: DataFrame, matched_as: str, accuracy: int = 10000) -> DataFrame:
+    """Recency, frequency and monetary scores (1 to 5) per customer whose orders
+    carry the flag ``matched_as``.
 
     Recency counts days from the customer's last order to the latest order day
     in the data; frequency is the number of orders; monetary the revenue.
     Quintile cut points come from ``percentile_approx`` as one row of twelve
     numbers (bounded whatever the data size), which is brought to the driver
     and turned into ``when`` expressions, so scoring needs no join."""
-    matched = enriched.filter(F.col("customer_name").isNotNull() & F.col("customer_id").isNotNull())
+    matched = enriched.filter(F.col(matched_as))
     latest = matched.agg(F.max("order_date").alias("d")).first()["d"]
     per = matched.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),

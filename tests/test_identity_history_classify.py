@@ -105,12 +105,13 @@ def _history_bruteforce(rows, attrs):
     for k, times in by_key.items():
         versions = []
         for t in sorted(times):
-            vals = max(times[t], key=lambda v: tuple((x is not None, x) for x in v))
-            if not versions or versions[-1][1] != vals:
-                versions.append((t, vals))
+            for vals in sorted(times[t], key=lambda v: tuple((x is not None, x) for x in v)):
+                if not versions or versions[-1][1] != vals:
+                    versions.append((t, vals))
         for i, (t, vals) in enumerate(versions):
             nxt = versions[i + 1][0] if i + 1 < len(versions) else None
-            out.append((k, *vals, t, nxt, nxt is None))
+            if nxt != t:
+                out.append((k, *vals, t, nxt, nxt is None))
     return sorted(out, key=repr)
 
 

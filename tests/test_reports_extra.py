@@ -42,7 +42,8 @@ def test_store_and_payment_reports(spark, odd):
 def test_rfm_scores(spark, odd):
     seg = jobs.customer_rfm_segments(spark, odd).toPandas()
     enriched = jobs.sales_enriched(spark, odd).toPandas()
-    matched = enriched[enriched["customer_name"].notna() & enriched["customer_id"].notna()]
+    known = {r.customer_id for r in jobs.silver_customers_frame(spark, odd).select("customer_id").collect()} - {None}
+    matched = enriched[enriched["customer_id"].isin(known)]
     assert len(seg) == matched["customer_id"].nunique()
     for c in ("r_score", "f_score", "m_score"):
         vals = seg[c].dropna()
