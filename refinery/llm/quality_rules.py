@@ -103,8 +103,10 @@ def rule_order(texts: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPL
                 rejected = sum(map(rule.rejects, fresh))
                 yield pd.DataFrame({"rule": [k], "seconds": [time.perf_counter() - began], "rejected": [rejected]})
 
+    # take() reads only as many partitions as the sample needs.
+    sample = texts.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema)
     seen = (
-        texts.limit(sample_rows)
+        sample
         .mapInPandas(trial, "rule int, seconds double, rejected long")
         .groupBy("rule").agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected"))
         .collect()
