@@ -421,7 +421,7 @@ def monthly_active_customers_approx(spark: SparkSession, data_dir: str) -> DataF
 
 def customer_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and first and last order day per order customer id."""
-    return reports.customer_summary(dated_orders(spark, data_dir))
+    return reports.customer_summary(enriched_frame(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -634,3 +634,37 @@ def return_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, returned or cancelled orders and the return rate per product id."""
     silver = silver_orders_frame(spark, data_dir)
     return reports.return_rate(silver, "product_id")
+
+
+# ---------------------------------------------------------------- settled products, feeds, cohorts, identities
+
+
+def product_dimension_resolved(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """One settled name and category per product id; replaces table dim_product_resolved."""
+    raw = shop_orders(spark, data_dir).filter(F.col("product_id").isNotNull())
+    settled = reports.settle_products(
+        raw.select("product_id", trim_spaces("product_name").alias("product_name"), RT.category_value("category").alias("category"))
+    )
+    return (store or default_store(spark, data_dir=data_dir)).replace(settled, "gold", "dim_product_resolved")
+
+
+def feed_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days without an order file between a feed's first and last delivery."""
+    names = shop_orders(spark, data_dir).select("extract_file").distinct()
+    name = r"\A(feed[0-9]{3})/orders_([0-9]{8})\.csv\z"
+    day = F.try_to_timestamp(F.regexp_extract("extract_file", name, 2), F.lit("yyyyMMdd")).cast("date")
+    files = names.filter(F.col("extract_file").rlike(name)).select(F.regexp_extract("extract_file", name, 1).alias("feed"), day.alias("day"))
+    return reports.missing_days(files.filter(F.col("day").isNotNull()), "feed", "day")
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who order again in later months."""
+    raw = shop_orders(spark, data_dir).filter(F.col("customer_id").isNotNull() & (RT.quantity_value("quantity") >= 0))
+    dated = raw.select("customer_id", RT.order_date_value("order_date").alias("order_date"))
+    return reports.retention(dated.filter(F.col("order_date").isNotNull()), "customer_id", "order_date")
+
+
+def orders_by_identity_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per identity cluster; orders without a customer form the NULL group."""
+    orders, customers = stored_silver(spark, data_dir)
+    return reports.cluster_sales(orders, identity_clusters(customers))

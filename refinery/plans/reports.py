@@ -201,3 +201,61 @@ def return_rate(enriched: DataFrame, by: str = "product_id", statuses: Sequence[
     back = F.count(F.when(status.isin(list(statuses)) & F.col("order_id").isNotNull(), 1)).cast("bigint")
     out = enriched.groupBy(by).agg(F.count("order_id").cast("bigint").alias("orders"), back.alias("returned"))
     return out.withColumn("return_rate", F.when(F.col("orders") > 0, F.col("returned") / F.col("orders")))
+
+
+def settle_products(rows: DataFrame) -> DataFrame:
+    """The most frequent ``product_name`` and ``category`` per ``product_id``.
+
+    Names equal in lower case count as one, written in its most frequent
+    spelling.  NULL and empty texts don't count, and ties go to the text that
+    sorts first.  Copies are counted before the shuffle, so a product with very
+    many rows stays cheap."""
+    texts = F.array(*[
+        F.struct(F.lit(kind).alias("kind"), text.alias("text"), F.nullif(F.col(kind), F.lit("")).alias("spelling"))
+        for kind, text in (
+            ("product_name", F.lower(F.nullif(F.col("product_name"), F.lit("")))),
+            ("category", F.nullif(F.col("category"), F.lit(""))),
+        )
+    ])
+    spellings = rows.select("product_id", F.explode(texts).alias("t")).groupBy("product_id", "t").agg(F.count(F.lit(1)).alias("n"))
+    counted = spellings.groupBy("product_id", "t.kind", "t.text").agg(
+        F.sum("n").alias("n"), F.min(F.struct(-F.col("n"), F.col("t.spelling").alias("spelling")))["spelling"].alias("spelling")
+    )
+
+    def top(kind: str):
+        counts = (F.col("kind") == kind) & F.col("text").isNotNull()
+        return F.min(F.when(counts, F.struct(-F.col("n"), "text", "spelling")))["spelling"].alias(kind)
+
+    return counted.groupBy("product_id").agg(top("product_name"), top("category"))
+
+
+def missing_days(files: DataFrame, feed: str, day: str) -> DataFrame:
+    """Calendar days between a feed's first and last day on which it has no row.
+
+    The window holds one row per feed and day, however many rows there are."""
+    following = F.lead(day).over(Window.partitionBy(feed).orderBy(day))
+    gaps = files.select(feed, day).distinct().withColumn("_next", following).filter(F.datediff("_next", day) > 1)
+    return gaps.select(feed, F.explode(F.sequence(F.date_add(day, 1), F.date_sub("_next", 1))).alias("missing_date"))
+
+
+def retention(orders: DataFrame, customer: str, day: str) -> DataFrame:
+    """Per cohort (month of the first order) and later month: active customers and
+    their share of the cohort."""
+    months = orders.select(customer, F.trunc(day, "month").alias("_month")).distinct()
+    per_customer = months.groupBy(customer).agg(F.min("_month").alias("cohort_month"), F.collect_set("_month").alias("_months"))
+    active = per_customer.select("cohort_month", F.explode("_months").alias("_month"))
+    since = F.months_between("_month", "cohort_month").cast("int")
+    counted = active.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counted.withColumn("cohort_size", size).withColumn("retention", F.col("customers") / F.col("cohort_size"))
+
+
+def cluster_sales(orders: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Orders and revenue per identity cluster, with the cluster's number of customers.
+
+    Orders are added up per customer before the join, so a customer with very
+    many orders is one row in it."""
+    per_customer = orders.groupBy("customer_id").agg(F.count("order_id").alias("orders"), F.sum("total_amount").alias("revenue"))
+    return per_customer.join(clusters, "customer_id", "left").groupBy("cluster_id").agg(
+        F.max("cluster_size").alias("customers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    )
