@@ -69,23 +69,17 @@ def label_survivors(
 
     The flagged row is the one :func:`dedup_by_key` (``largest=False``) or
     :func:`keep_latest` (``largest=True``) keeps.  Identical rows are first
-    counted, then the chosen row per key is joined back on the key, and the
-    copies are re-expanded; nothing is sorted per key, so hot keys stay cheap."""
+    counted, then the chosen row per key is joined back on the key and the row's
+    hash, and the copies are re-expanded.  The hash spreads the rows of a hot
+    key, the NULL group included, over all tasks."""
     cols = df.columns
-    ordered = _ordered(df, keys, order_by)
+    row = F.struct(*_ordered(df, keys, order_by))
     copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     pick = F.max if largest else F.min
-    kept = copies.groupBy(*keys).agg(pick(F.struct(*ordered)).alias("_kept"))
-    kept = kept.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], "_kept")
-    cond = [copies[k].eqNullSafe(kept[f"_key_{i}"]) for i, k in enumerate(keys)]
-    joined = copies.join(kept, cond, "inner").select(
-        *cols, "_copies", F.struct(*[copies[c] for c in ordered]).eqNullSafe(F.col("_kept")).alias("_is")
-    )
-    chosen = joined.filter(F.col("_is")).select(*cols, F.lit(True).alias(flag))
-    extra = joined.select(*cols, (F.col("_copies") - F.when(F.col("_is"), 1).otherwise(0)).alias("_n"))
-    extra = (
-        extra.filter(F.col("_n") > 0)
-        .withColumn("_i", F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))))
-        .select(*cols, F.lit(False).alias(flag))
-    )
-    return chosen.unionByName(extra)
+    kept = copies.groupBy(*keys).agg(pick(row).alias("_kept"))
+    kept = kept.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], "_kept", F.xxhash64("_kept").alias("_kept_hash"))
+    hashed = copies.withColumn("_row", row).withColumn("_hash", F.xxhash64("_row"))
+    cond = [F.col("_hash") == F.col("_kept_hash"), F.col("_row").eqNullSafe(F.col("_kept"))]
+    cond += [hashed[k].eqNullSafe(kept[f"_key_{i}"]) for i, k in enumerate(keys)]
+    flags = F.transform(F.sequence(F.lit(1).cast("long"), "_copies"), lambda i: F.col("_kept").isNotNull() & (i == 1))
+    return hashed.join(kept, cond, "left").select(*cols, F.explode(flags).alias(flag))

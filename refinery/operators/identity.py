@@ -7,7 +7,9 @@ records and every record the least label of its tokens, then labels jump to
 their label's label (pointer jumping), which roughly halves long chains per
 round.  Every round is a few aggregations and joins, and the label table is
 checkpointed to the shared folder to cut lineage.  A hot token (one phone on
-a third of all records) is combined map-side before its shuffle."""
+a third of all records) is combined map-side before its shuffle.  The inputs of
+the joins on a token or a label are checkpointed too: both sides then have a
+shuffle of their own, which lets adaptive execution split a hot one."""
 
 from __future__ import annotations
 
@@ -26,11 +28,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = edges.select("node", "token").filter(F.col("token").isNotNull()).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     while True:
-        by_token = links.join(labels, "node").groupBy("token").agg(F.min("label").alias("tl"))
+        by_token = links.join(labels, "node").groupBy("token").agg(F.min("label").alias("tl")).checkpoint()
         offer = links.join(by_token, "token").groupBy("node").agg(F.min("tl").alias("offer"))
         hooked = labels.join(offer, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
+        ).checkpoint()
         parent = hooked.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
         jumped = hooked.join(parent, hooked["label"] == parent["_p"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")

@@ -10,7 +10,10 @@ in double quotes, with inner quotes doubled.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +46,48 @@ def read_raw_csv(spark: SparkSession, path: str | Sequence[str], fields: Sequenc
     return spark.read.options(**RAW_CSV_OPTIONS).schema(text_schema(fields)).csv(paths)
 
 
+def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """The files under ``paths``, in one list for each distinct header line."""
+    lines = spark.read.text(list(paths)).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at")
+    )
+    # A file's first block lies in one partition, where ids rise in line order.
+    headers = (
+        lines.where((F.col("file_block_start") == 0) & F.col("value").rlike(RECORD_LINE))
+        .groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+        .groupBy("header").agg(F.array_sort(F.collect_list("file_path")).alias("files"))
+    )
+    return [[re.sub(r"([\\*?{}\[\]])", r"\\\1", unquote(f)) for f in r.files] for r in headers.orderBy("header").collect()]
+
+
+def _common_type(types: set[str]) -> str:
+    """The type that holds all of the inferred ones, text if there is none."""
+    numbers = ["int", "bigint", "double"]
+    return types.copy().pop() if len(types) == 1 else max(types, key=numbers.index) if types <= set(numbers) else "string"
+
+
 def read_inferred_csv(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:
     """Exploratory read: column names from the header, types inferred from the data.
 
-    A column with mixed content stays text.  Inference reads the files once
-    up front, so use it to look at a new extract, never for loads."""
+    Every file is read by its own header, so files may order their columns
+    differently; names are matched without regard to case, and a column that
+    a file lacks is NULL there.  A column with mixed content stays text.
+    Inference reads the files up front and lists them on the driver, so use it
+    to look at a new extract, never for loads."""
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.options(header="true", inferSchema="true", sep=sep, quote='"', escape='"').csv(paths)
+    reader = lambda: spark.read.options(header="true", sep=sep, quote='"', escape='"')
+    found = [(files, reader().option("inferSchema", "true").csv(files).schema) for files in _files_by_header(spark, paths)]
+    types: dict[str, set[str]] = {}
+    for _, schema in found:
+        for column in schema:
+            types.setdefault(column.name.lower(), set()).add(column.dataType.simpleString())
+    frames = [
+        reader().schema(", ".join(f"`{c.replace('`', '``')}` {_common_type(types[c.lower()])}" for c in schema.names)).csv(files)
+        for files, schema in found
+    ]
+    if not frames:
+        return spark.createDataFrame([], StructType([]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def parse_csv_lines(line: Column, fields: Sequence[str]) -> Column:

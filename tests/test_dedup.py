@@ -69,3 +69,13 @@ def test_hot_key_split_join_equals_plain_join(spark):
     split = enrich_left(fact, dim, "k", ["name"], matched_as="m", split_null_keys=True, hot_keys=hot)
     assert plain.count() == fact.count()
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_survivor_join_spreads_a_hot_key(spark):
+    # A third of the rows share the NULL key; they differ in their other columns.
+    df = spark.range(3000).selectExpr("IF(id % 3 = 0, NULL, id) AS k", "id % 997 AS v")
+    lab = label_survivors(df, ["k"])
+    assert lab.count() == 3000 and lab.where("is_kept").count() == 2001
+    assert lab.where("is_kept AND k IS NULL").first().v == 0
+    plan = lab._jdf.queryExecution().optimizedPlan().toString()
+    assert "_hash" in plan[plan.index("Join"):].split("\n")[0]
