@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm.scratch import Scratch
-from refinery.llm.sketches import fold_table
+from refinery.llm.sketches import fold_table, has_bits, set_bits
 
 FILTER_BITS = 1 << 26
 _BLANK = " \t\n\v\f\r"
@@ -46,14 +46,14 @@ def _repeat_filter(texts: DataFrame, min_chars: int, bits: int) -> np.ndarray:
     """Bits of the hashes that two documents or more may hold."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> np.ndarray:
-        once, again = np.zeros(bits, dtype=bool), np.zeros(bits, dtype=bool)
+        once, again = layers = np.zeros((2, bits // 8), dtype=np.uint8)
         for batch in batches:
             for text in batch.iloc[:, 0]:
                 if own := {d for d in line_digests(text, min_chars) if d}:
                     cells, times = np.unique(_cells(list(own), bits), return_counts=True)
-                    again[cells[once[cells] | (times > 1)]] = True
-                    once[cells] = True
-        return np.stack([np.packbits(once), np.packbits(again)])
+                    set_bits(again, cells[has_bits(once, cells) | (times > 1)])
+                    set_bits(once, cells)
+        return layers
 
     layers = fold_table(texts, sketch, _merge)
     return layers[1] if len(layers) else np.zeros(bits // 8, dtype=np.uint8)
@@ -83,8 +83,7 @@ def drop_repeated_lines(
             ids, found = [], []
             for doc_id, text in zip(batch.doc_id.array, batch.text):
                 if own := list({d for d in line_digests(text, min_chars) if d}):
-                    cells = _cells(own, bits)
-                    hit = again.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1
+                    hit = has_bits(again.value, _cells(own, bits))
                     found += [d for d, h in zip(own, hit) if h]
                     ids += [doc_id] * int(hit.sum())
             yield pd.DataFrame({"digest": found, "doc_id": ids}, dtype=object)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.components import connected_groups
 from refinery.llm.scratch import Scratch
-from refinery.llm.sketches import fold_table
+from refinery.llm.sketches import fold_table, has_bits, set_bits
 from refinery.llm.words import mix, shingle_set
 
 COUNT_CELLS = 1 << 20
@@ -56,18 +56,17 @@ def _count_shingles(texts: DataFrame, size: int) -> np.ndarray:
 
 def _bit_filter(hashes: DataFrame) -> np.ndarray:
     def sketch(batches: Iterator[pd.DataFrame]) -> np.ndarray:
-        held = np.zeros(FILTER_BITS, dtype=bool)
+        held = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
         for batch in batches:
-            held[batch.iloc[:, 0].to_numpy() & (FILTER_BITS - 1)] = True
-        return np.packbits(held)[None, :]
+            set_bits(held, batch.iloc[:, 0].to_numpy() & (FILTER_BITS - 1))
+        return held[None, :]
 
     bits = fold_table(hashes, sketch, np.bitwise_or)
     return bits[0] if len(bits) else np.zeros(FILTER_BITS // 8, dtype=np.uint8)
 
 
 def _held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    cells = hashes & (FILTER_BITS - 1)
-    return (bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
+    return has_bits(bits, hashes & (FILTER_BITS - 1))
 
 
 def _classes(shingles: np.ndarray) -> np.ndarray:

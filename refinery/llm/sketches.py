@@ -15,6 +15,16 @@ from pyspark.sql import DataFrame
 BLOCKS = 64
 
 
+def set_bits(bits: np.ndarray, cells: np.ndarray) -> None:
+    """Set the bits at ``cells`` of a filter held as bytes, eight bits in each."""
+    np.bitwise_or.at(bits, cells >> 3, (128 >> (cells & 7)).astype(np.uint8))
+
+
+def has_bits(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Which of the bits at ``cells`` are set."""
+    return (bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
+
+
 def fold_table(
     rows: DataFrame,
     sketch: Callable[[Iterator[pd.DataFrame]], np.ndarray],
