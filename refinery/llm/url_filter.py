@@ -3,10 +3,10 @@
 Rules decide the addresses they fit.  For the rest, hosts are judged by their
 neighbourhood: trust starts at hosts with allowed pages and follows links
 forward, distrust starts at hosts with blocked pages and follows links
-backward, since who links to a bad host is suspect.  Both are personalised
-PageRanks over host edges.  A subdomain and the domain above it also count as
-linked, both ways.  A host is blocked when its distrust exceeds its trust and
-the distrust of a lone host with half of its pages blocked."""
+backward, since who links to a bad host is suspect.  A subdomain and the
+nearest domain above it also count as linked, both ways, if pages or links name
+both.  A host is blocked when its distrust exceeds its trust and reaches that of
+a lone host with half of its pages blocked.  Only blocked hosts pass distrust on."""
 
 from __future__ import annotations
 
@@ -46,40 +46,61 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def host_edges(pages: DataFrame, links: Column) -> DataFrame:
-    """(src, dst, share): each host's links, sharing 1 by the number of pages that hold them."""
+    """(src, dst, family, n): each host's links with the number of pages that hold
+    them, and both ways between each host and the nearest domain above it.  Only
+    hosts that pages or links name take part."""
     target = F.explode(F.array_distinct(F.transform(links, lambda u: host_of(F.when(u.startswith("//"), F.concat(F.lit("x:"), u)).otherwise(u)))))
     linked = pages.select(F.col("host").alias("src"), target.alias("dst")).where("dst <> '' AND src <> '' AND src <> dst")
-    linked = linked.groupBy("src", "dst").agg(F.count("*").alias("n"))
+    linked = linked.groupBy("src", "dst").agg(F.lit(False).alias("family"), F.count("*").alias("n"))
     known = linked.select(F.col("src").alias("host")).union(linked.select("dst")).union(pages.select("host")).distinct()
-    above = known.withColumn("parent", F.regexp_extract("host", r"^[^.]+\.([^.]+\.[^.]+\..+)$", 1)).where("parent <> ''")
-    family = above.select(F.col("host").alias("src"), F.col("parent").alias("dst"), F.lit(1).alias("n"))
-    edges = linked.union(family).union(family.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n"))
-    return edges.groupBy("src", "dst").agg(F.sum("n").alias("n"))
+    labels = F.split("host", r"\.")
+    # Domains of three labels at least; names over 253 characters cannot exist.
+    above = F.when(
+        (F.size(labels) > 3) & (F.length("host") <= 253),
+        F.transform(F.sequence(F.lit(2), F.greatest(F.size(labels) - 2, F.lit(2))), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), ".")),
+    )
+    named = known.select("host", F.explode(above).alias("parent")).join(known.select(F.col("host").alias("parent")), "parent")
+    nearest = named.groupBy("host").agg(F.max_by("parent", F.length("parent")).alias("parent"))
+    ends = F.explode(F.array(F.struct(F.col("host").alias("src"), F.col("parent").alias("dst")), F.struct(F.col("parent").alias("src"), F.col("host").alias("dst"))))
+    return linked.union(nearest.select(ends.alias("e")).select("e.*", F.lit(True), F.lit(1).cast("long")))
+
+
+def too_bad(share: float) -> Column:
+    return (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= share)
 
 
-def spread(edges: DataFrame, seeds: DataFrame, scratch: Scratch, rounds: int = ROUNDS) -> DataFrame:
-    """(host, trust, distrust) after ``rounds`` of both personalised PageRanks.
+def spread(edges: DataFrame, seeds: DataFrame, share: float, scratch: Scratch, rounds: int = ROUNDS) -> DataFrame:
+    """(host, trust, distrust) after ``rounds`` steps from the start weights in ``seeds``.
 
-    ``seeds`` holds the same columns as start weights.  One step sends trust
-    along the edges and distrust against them, so both spread in one job."""
-    ends = edges.select("src", "dst", "n", F.lit(True).alias("forward")).union(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n", F.lit(False).alias("forward"))
+    Trust goes first, along the edges.  Distrust then goes against them, and only
+    from hosts that are blocked by then: what a host sends can return to it only
+    after it was judged."""
+    edges = scratch.keep(edges, "edges")
+    out = edges.groupBy("src").agg(F.sum("n").alias("total"))
+    into = edges.groupBy("dst").agg(F.sum("n").alias("into"))
+    edges = scratch.keep(
+        edges.join(out, "src").join(into, "dst").select("src", "dst", (F.col("n") / F.col("total")).alias("passed"), (F.col("n") / F.col("into")).alias("heard")),
+        "shares",
     )
-    out = ends.groupBy("src", "forward").agg(F.sum("n").alias("total"))
-    ends = scratch.keep(ends.join(out, ["src", "forward"]).select("src", "dst", "forward", (F.col("n") / F.col("total")).alias("share")), "edges")
     base = scratch.keep(seeds.select("host", "trust", "distrust"), "seeds")
-    ranks = base
+
+    trust = base.select("host", "trust")
     for step in range(rounds):
-        moved = ends.join(ranks, ends["src"] == ranks["host"]).select(
-            F.col("dst").alias("host"),
-            F.when(F.col("forward"), F.col("trust") * F.col("share")).otherwise(0.0).alias("trust"),
-            F.when(~F.col("forward"), F.col("distrust") * F.col("share")).otherwise(0.0).alias("distrust"),
-        )
-        ranks = (
-            base.select("host", *(((1 - DAMPING) * F.col(c)).alias(c) for c in ("trust", "distrust")))
-            .unionByName(moved.select("host", *((DAMPING * F.col(c)).alias(c) for c in ("trust", "distrust"))))
-            .groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        moved = edges.join(trust, edges["src"] == trust["host"]).select(F.col("dst").alias("host"), (DAMPING * F.col("trust") * F.col("passed")).alias("trust"))
+        trust = base.select("host", "trust").union(moved).groupBy("host").agg(F.sum("trust").alias("trust"))
+        if step % 4 == 3:
+            trust = scratch.keep(trust, f"trust-{step}")
+
+    start = scratch.keep(
+        trust.join(base.select("host", "distrust"), "host", "left").select("host", "trust", F.coalesce("distrust", F.lit(0.0)).alias("distrust")), "start"
+    )
+    ranks = start
+    for step in range(rounds):
+        bad = ranks.where(too_bad(share)).select("host", F.least("distrust", F.lit(1.0)).alias("sent"))
+        moved = edges.join(bad, edges["dst"] == bad["host"]).select(
+            F.col("src").alias("host"), F.lit(0.0).alias("trust"), (DAMPING * F.col("sent") * F.col("heard")).alias("distrust")
         )
+        ranks = start.union(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
         if step % 4 == 3:
             ranks = scratch.keep(ranks, f"ranks-{step}")
     return ranks
@@ -108,8 +129,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], share: float
         .agg(F.count_if(F.col("fit.action") == "allow").alias("good"), F.count_if(F.col("fit.action") == "block").alias("bad"), F.count("*").alias("n"))
         .select("host", (F.col("good") / F.col("n")).alias("trust"), (F.col("bad") / F.col("n")).alias("distrust"))
     )
-    ranks = scratch.keep(spread(host_edges(judged, F.col("links")), seeds, scratch), "ranks")
-    suspect = ranks.where((F.col("distrust") > F.col("trust")) & (F.col("distrust") >= (1 - DAMPING) * share)).select("host", F.lit("block").alias("spread"))
+    ranks = scratch.keep(spread(host_edges(judged, F.col("links")), seeds, share, scratch), "ranks")
+    suspect = ranks.where(too_bad(share)).select("host", F.lit("block").alias("spread"))
     return judged.join(suspect, "host", "left").select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),
         F.coalesce("fit.action", "spread", F.lit("allow")).alias("verdict"),

@@ -122,6 +122,14 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert {r.page_id: r.verdict for r in found.collect()} == {1: "block", 2: "block", 3: "allow", 4: "allow"}
 
 
+def test_only_named_domains_pass_distrust_and_none_comes_back(spark):
+    pages = [(k, f"http://blog.shop.example.com/{'de' if k < 2 else 'en'}/{k}", None) for k in range(10)]
+    # The domain above the first one is named two labels up; the one between is not.
+    pages += [(k, f"http://a.b.bad.example.org/{'x' if k < 18 else 'y'}", None) for k in range(10, 20)] + [(20, "http://bad.example.org/y", None)]
+    found = url_filter.judge_urls(spark.createDataFrame(pages, "page_id int, url string, html string"), [("block", "com/de/"), ("block", "org/x")])
+    assert {r.page_id for r in found.collect() if r.verdict == "block"} == {0, 1, *range(10, 21)}
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     found = jobs.document_quality(spark, folder)
