@@ -6,7 +6,9 @@ forward, distrust starts at hosts with blocked pages and follows links
 backward, since who links to a bad host is suspect.  A subdomain and the
 nearest domain above it also count as linked, both ways, if pages or links name
 both.  A host is blocked when its distrust exceeds its trust and reaches that of
-a lone host with half of its pages blocked.  Only blocked hosts pass distrust on."""
+a lone host with half of its pages blocked.  Only blocked hosts pass distrust on,
+by the share of a host's own links that lead to them, however many others link
+there too."""
 
 from __future__ import annotations
 
@@ -74,13 +76,14 @@ def spread(edges: DataFrame, seeds: DataFrame, share: float, scratch: Scratch, r
 
     Trust goes first, along the edges.  Distrust then goes against them, and only
     from hosts that are blocked by then: what a host sends can return to it only
-    after it was judged."""
+    after it was judged.  Links and related domains are weighed apart and the worse
+    counts, so that many subdomains don't thin out what a host links to."""
     edges = scratch.keep(edges, "edges")
-    out = edges.groupBy("src").agg(F.sum("n").alias("total"))
-    into = edges.groupBy("dst").agg(F.sum("n").alias("into"))
+    family = F.col("family")
+    out = edges.groupBy("src").agg(F.sum("n").alias("total"), F.sum(F.when(family, F.col("n")).otherwise(0)).alias("related"))
+    alike = F.when(family, F.col("related")).otherwise(F.col("total") - F.col("related"))
     edges = scratch.keep(
-        edges.join(out, "src").join(into, "dst").select("src", "dst", (F.col("n") / F.col("total")).alias("passed"), (F.col("n") / F.col("into")).alias("heard")),
-        "shares",
+        edges.join(out, "src").select("src", "dst", "family", (F.col("n") / F.col("total")).alias("passed"), (F.col("n") / alike).alias("heard")), "shares"
     )
     base = scratch.keep(seeds.select("host", "trust", "distrust"), "seeds")
 
@@ -97,10 +100,15 @@ def spread(edges: DataFrame, seeds: DataFrame, share: float, scratch: Scratch, r
     ranks = start
     for step in range(rounds):
         bad = ranks.where(too_bad(share)).select("host", F.least("distrust", F.lit(1.0)).alias("sent"))
-        moved = edges.join(bad, edges["dst"] == bad["host"]).select(
-            F.col("src").alias("host"), F.lit(0.0).alias("trust"), (DAMPING * F.col("sent") * F.col("heard")).alias("distrust")
+        heard = edges.join(bad, edges["dst"] == bad["host"]).select(F.col("src").alias("host"), "family", (DAMPING * F.col("sent") * F.col("heard")).alias("heard"))
+        ranks = (
+            start.select("*", F.lit(0.0).alias("linked"), F.lit(0.0).alias("related"))
+            .unionByName(heard.select(
+                "host", F.lit(0.0).alias("trust"), F.lit(0.0).alias("distrust"),
+                F.when(~family, F.col("heard")).otherwise(0.0).alias("linked"), F.when(family, F.col("heard")).otherwise(0.0).alias("related"),
+            ))
+            .groupBy("host").agg(F.sum("trust").alias("trust"), (F.sum("distrust") + F.greatest(F.sum("linked"), F.sum("related"))).alias("distrust"))
         )
-        ranks = start.union(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
         if step % 4 == 3:
             ranks = scratch.keep(ranks, f"ranks-{step}")
     return ranks

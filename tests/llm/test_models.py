@@ -130,6 +130,14 @@ def test_only_named_domains_pass_distrust_and_none_comes_back(spark):
     assert {r.page_id for r in found.collect() if r.verdict == "block"} == {0, 1, *range(10, 21)}
 
 
+@pytest.mark.parametrize("name", ["farm{}.io", "a{}.farm.example.io"])
+def test_many_linking_hosts_are_all_distrusted(spark, name):
+    pages = [(k, f"http://{name.format(k)}/", '<a href="http://bad.biz/">x</a>') for k in range(30)]
+    pages += [(30, "http://bad.biz/", None), (31, "http://farm.example.io/", None), (32, "http://press.io/", '<a href="//bad.biz"></a><a href="//b.io"></a><a href="//c.io"></a>')]
+    found = url_filter.judge_urls(spark.createDataFrame(pages, "page_id int, url string, html string"), [("block", "biz/")])
+    assert {r.page_id for r in found.collect() if r.verdict == "allow"} - {31} == {32}
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     found = jobs.document_quality(spark, folder)
