@@ -27,10 +27,15 @@ def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    groups = similarity_join.alike_groups(docs.select("doc_id", "text"), spark)
-    first = groups.where("doc_id = group_id OR doc_id IS NULL").select(F.col("doc_id").alias("__first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(F.col("__first")), "left_semi")
+    """One row of each group of near copies, the one with the smallest id.
+
+    Rows are told apart by a number stored with them, since documents can be
+    delivered repeatedly or lack an id."""
+    rows = Scratch(spark, "near-duplicates").keep(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    groups = similarity_join.alike_groups(rows.select(F.col("__row").alias("doc_id"), "text"), spark)
+    members = groups.select(F.col("doc_id").alias("__row"), "group_id").join(rows.select("__row", "doc_id"), "__row")
+    first = members.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first"))
+    return rows.join(first.select("first.__row"), "__row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
