@@ -2,15 +2,18 @@
 
 Three patterns find credentials by their form.  Other long random-looking
 tokens are only candidates: each candidate's hash is counted over the whole
-corpus by the distinct repositories and owners that hold it.  One that few
-owners hold looks live and is reported too; one that many hold is a copied
-example or a build artefact.
+corpus by the distinct owners and the distinct texts that hold it.  One that few
+hold looks live, mirrored pages included; one that many hold is a copied example
+or a build artefact.  Both are reported, under different names.  What counts as
+few grows with the logarithm of all owners and of all texts.
 
 Everything is a DataFrame expression; texts never leave the scan, and only
 hashes and offsets are shuffled."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +23,6 @@ ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 ASSIGNED_VALUE = r"""^(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 #: Order of the kinds among credentials that start at the same place.
 KINDS = {"assign": ASSIGNED, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}", "opaque": "[A-Za-z0-9+/_-]{32,}"}
-MAX_OWNERS = 1
 SPAN = "array<struct<start:long,rank:int,end:long,kind:string,value:string>>"
 
 
@@ -40,14 +42,18 @@ def _spans(text: Column, rank: int, kind: str) -> Column:
     return F.when(F.size(found) > 0, F.aggregate(pairs, start, step)["spans"]).otherwise(F.array().cast(SPAN))
 
 
-def find_credentials(
-    docs: DataFrame, owner: str = "source", repository: str = "source", max_owners: int = MAX_OWNERS
-) -> DataFrame:
+def _few(total: int) -> float:
+    """How many of ``total`` owners or texts may hold a live token."""
+    return 1 + math.log2(max(total, 1))
+
+
+def find_credentials(docs: DataFrame, owner: str = "source") -> DataFrame:
     """One row per row of ``docs`` (with ``doc_id`` and ``text``): ``doc_id``,
     ``found`` (the credentials of the three fixed kinds), ``live`` (other tokens
-    that at most ``max_owners`` owners and as many repositories hold and that
-    overlap no found one) and ``n_copied`` (found ones that more owners hold).
-    Both lists are sorted structs of start, rank, end, kind and value.
+    that few owners and few distinct texts hold and that overlap no found one),
+    ``copied`` (such tokens that more hold, of kind ``copied``) and ``n_copied``
+    (found ones that more hold).  The lists are sorted structs of start, rank,
+    end, kind and value.
 
     A NULL text is empty; NULL owners count as one owner."""
     scratch = Scratch(docs.sparkSession, "credentials")
@@ -55,7 +61,7 @@ def find_credentials(
     assigned = F.filter(_spans(text, 0, "assign"), lambda s: F.length(_secret(s["value"])) >= 6)
     spans = docs.select(
         "doc_id", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
-        F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
+        F.xxhash64(text).alias("text_hash"),
         F.array_sort(F.concat(assigned, _spans(text, 1, "access"), _spans(text, 2, "hex"))).alias("found"),
         _spans(text, 3, "opaque").alias("opaque"),
     )
@@ -64,20 +70,23 @@ def find_credentials(
     spans = spans.withColumn("opaque", F.filter("opaque", lambda s: mixed(s["value"]) & free(s)))
     spans = scratch.keep(spans.withColumn("row", F.monotonically_increasing_id()), "spans")
 
-    held = spans.select("row", "owner", "repository", F.explode(F.concat("found", "opaque")).alias("span"))
+    held = spans.select("row", "owner", "text_hash", F.explode(F.concat("found", "opaque")).alias("span"))
     held = held.withColumn("digest", F.sha2(_secret(F.col("span.value")), 256))
-    holders = held.groupBy("digest").agg(
-        F.greatest(F.count_distinct("owner"), F.count_distinct("repository")).alias("holders")
-    )
-    few = F.col("holders") <= max_owners
+    holders = held.groupBy("digest").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("text_hash").alias("texts"))
+    total = spans.agg(F.count_distinct("owner").alias("owners"), F.count_distinct("text_hash").alias("texts")).first()
+    few = (F.col("owners") <= _few(total.owners)) & (F.col("texts") <= _few(total.texts))
     opaque = F.col("span.kind") == "opaque"
     ruled = (
-        held.join(scratch.keep(holders, "holders"), "digest").where(few == opaque).groupBy("row")
-        .agg(F.collect_list(F.when(opaque, F.col("span"))).alias("live"), F.count_if(~opaque).alias("n_copied"))
+        held.join(scratch.keep(holders, "holders"), "digest").where(opaque | ~few).groupBy("row")
+        .agg(
+            F.collect_list(F.when(opaque & few, F.col("span"))).alias("live"),
+            F.collect_list(F.when(opaque & ~few, F.col("span").withField("kind", F.lit("copied")))).alias("copied"),
+            F.count_if(~opaque).alias("n_copied"),
+        )
     )
     return spans.join(ruled, "row", "left").select(
         "doc_id", "found",
-        F.array_sort(F.coalesce("live", F.array().cast(SPAN))).alias("live"),
+        *(F.array_sort(F.coalesce(c, F.array().cast(SPAN))).alias(c) for c in ("live", "copied")),
         F.coalesce("n_copied", F.lit(0)).alias("n_copied"),
     )
 

@@ -84,13 +84,14 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leaked_credentials(spark: SparkSession, folder: str) -> DataFrame:
-    """Credentials in every document, and tokens that only one source holds."""
+    """Credentials in every document, and random tokens, live or copied by how many hold them."""
     found = credentials.find_credentials(_table(spark, folder, "documents").select("doc_id", "text", "source"))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     written = credentials.written_spans
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(written(F.col("found")).cast("binary"), 256).alias("base_sha256"),
-        written(F.concat("found", "live")).alias("spans"), F.size("live").cast("long").alias("n_live"), "n_copied",
+        written(F.concat("found", "live", "copied")).alias("spans"), F.size("live").cast("long").alias("n_live"), "n_copied",
+        F.size("copied").cast("long").alias("n_copied_tokens"),
     )
 
 
