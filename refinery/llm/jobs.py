@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from refinery.llm import (
     compression_quality,
     credentials,
+    decontamination,
     line_dedup,
     main_text,
     mixing,
@@ -120,3 +121,14 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *(f"judged.{c}" for c in counts), failed.alias("base_failed"),
         F.col("judged.rejected_by").isNull().alias("kept"), "judged.rejected_by",
     )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold ten words in a row of a benchmark item, and of which items."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, _table(spark, folder, "benchmark").select("item_id", "text"), spark)
+    listed = F.sha2(F.array_join("hits.items", ",").cast("binary"), 256)
+    return found.select(
+        "doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("long").alias("n_items"),
+        listed.alias("items_sha256"), (F.col("hits.n_hit") > 0).alias("contaminated"), "hits.starts", "hits.ends",
+    )
