@@ -27,13 +27,14 @@ from refinery.llm.terms import clean_terms, item_blocks
 from refinery.llm.words import hash_words, windows, word_bounds
 
 BLOCK_BYTES = 8 << 20
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 HITS = "n_words long, n_hit long, items array<string>, starts array<long>, ends array<long>"
+NOTHING = {"items": None, "starts": None, "ends": None}
 
 
 def _hash_terms(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of every word of a clean text.  Long texts are hashed in
-    parts, which needs far less memory at once."""
+    """Start, end and hash of every word of a clean text.  It is hashed in parts,
+    which needs far less memory at once."""
     raw = np.frombuffer(text, dtype=np.uint8)
     starts, ends = word_bounds(raw)
     cuts = np.unique([0, *np.searchsorted(starts, np.arange(PART_BYTES, len(raw), PART_BYTES)), len(starts)])
@@ -44,6 +45,20 @@ def _hash_terms(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.concatenate(parts)
 
 
+def _joined(texts: pd.Series) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Clean texts joined to about PART_BYTES at once, with the end of each.  Most
+    texts are short, and numpy is slow on many short arrays."""
+    held, size = [], 0
+    for text in texts:
+        held.append(clean_terms(text))
+        size += len(held[-1]) + 1
+        if size >= PART_BYTES:
+            yield b" ".join(held), np.cumsum([len(t) + 1 for t in held])
+            held, size = [], 0
+    if held:
+        yield b" ".join(held), np.cumsum([len(t) + 1 for t in held])
+
+
 def _places(known: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which tokens are known, and where in the sorted ``known``."""
     place = np.searchsorted(known, tokens)
@@ -60,10 +75,16 @@ def _count(texts: DataFrame, known: np.ndarray, widths: list[int]) -> np.ndarray
     def sketch(batches: Iterator[pd.DataFrame]) -> np.ndarray:
         counts = np.zeros(cells, dtype=np.int64)
         for batch in batches:
-            for text in batch.iloc[:, 0]:
-                words = _hash_terms(clean_terms(text))[2]
+            for joined, limits in _joined(batch.iloc[:, 0]):
+                starts, _, words = _hash_terms(joined)
+                last = np.searchsorted(starts, limits) - 1
                 for width in widths:
-                    np.add.at(counts, _places(shared.value, windows(words, width))[1], 1)
+                    tokens = windows(words, width)
+                    spot, place = _places(shared.value, tokens)
+                    # A pair of words from two texts is no shingle.
+                    inside = np.ones(len(words) + 1, dtype=bool)
+                    inside[last] = width == 1
+                    np.add.at(counts, place[inside[spot]], 1)
         return counts[None, :]
 
     total = fold_table(texts, sketch, np.add)
@@ -90,6 +111,7 @@ class _Windows:
         self.sizes = sorted({f[1][0] for f in found})
         self.widths = sorted({min(2, int(n)) for n in self.sizes})
         if not found:
+            self.keys = np.empty(0, dtype=np.uint64)
             return
         known = np.unique(np.concatenate([s.ravel() for s in shingles]))
         counts = _count(texts, known, self.widths)
@@ -100,8 +122,11 @@ class _Windows:
         self.item, self.length, self.whole, self.begin, self.end = (np.concatenate(f)[order] for f in zip(*found))
         self.keys, self.first, self.many = np.unique(key[order], return_index=True, return_counts=True)
 
-    def find(self, text: bytes, starts: np.ndarray, ends: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(window, first word) of every window's every occurrence in a text."""
+    def find(self, joined: bytes, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(window, first word) of every window's every occurrence in joined texts,
+        and the number of words up to the end of each text."""
+        starts, ends, words = _hash_terms(joined)
+        last_words = np.searchsorted(starts, limits)
         found = [(np.empty(0, dtype=np.int64),) * 2]
         for width in self.widths:
             spot, place = _places(self.keys, windows(words, width))
@@ -110,11 +135,13 @@ class _Windows:
             window = np.repeat(self.first[place], many) + nth
             first = np.repeat(spot, many) - self.at[window]
             length = self.length[window]
-            fits = (first >= 0) & (first + length <= len(words)) & (np.minimum(length, 2) == width)
+            text = np.searchsorted(last_words, spot, side="right")
+            low, high = np.r_[0, last_words][np.repeat(text, many)], last_words[np.repeat(text, many)]
+            fits = (first >= low) & (first + length <= high) & (np.minimum(length, 2) == width)
             found.append((window[fits], first[fits]))
         window, first = (np.concatenate(f) for f in zip(*found))
         if not len(window):
-            return window, first
+            return window, first, last_words
         equal = np.zeros(len(window), dtype=bool)
         for n in self.sizes:
             same = np.flatnonzero(self.length[window] == n)
@@ -123,8 +150,8 @@ class _Windows:
         window, first = window[equal], first[equal]
         last = first + self.length[window] - 1
         spans = zip(starts[first].tolist(), ends[last].tolist(), self.begin[window].tolist(), self.end[window].tolist())
-        exact = np.array([text[a:b] == self.text[c:d] for a, b, c, d in spans], dtype=bool)
-        return window[exact], first[exact]
+        exact = np.array([joined[a:b].split() == self.text[c:d].split() for a, b, c, d in spans], dtype=bool)
+        return window[exact], first[exact], last_words
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,28 +183,31 @@ def find_passages(docs: DataFrame, items: DataFrame, spark: SparkSession, size:
     block, step = next(blocks, []), 0
     while True:
         following = next(blocks, None)
-        docs = docs.withColumn(result, _finder(_Windows(block, size, docs.select("text")), spark)("text", result))
+        docs = docs.withColumn(result, _finder(_Windows(block, size, docs.select("text")), step > 0, spark)("text", result))
         if following is None:
             return docs
         step += 1
         docs, block = scratch.keep(docs, f"block-{step}"), following
 
 
-def _finder(index: _Windows, spark: SparkSession):
+def _finder(index: _Windows, several: bool, spark: SparkSession):
     shared = spark.sparkContext.broadcast(index)
 
     @F.pandas_udf(HITS)
     def find(texts: pd.Series, earlier: pd.DataFrame) -> pd.DataFrame:
         index, rows = shared.value, []
-        for text, items, starts, ends in zip(texts, earlier["items"], earlier["starts"], earlier["ends"]):
-            clean = clean_terms(text)
-            at, to, words = _hash_terms(clean)
-            window, first = index.find(clean, at, to, words) if index.sizes else ((), ())
-            items, starts, ends = ([] if x is None else x for x in (items, starts, ends))
-            if len(window):
-                items = sorted({*items, *(index.ids[k] for k in np.unique(index.item[window]))})
-                starts, ends = _merged(np.r_[starts, first].astype(np.int64), np.r_[ends, first + index.length[window]].astype(np.int64))
-            rows.append((len(words), int(np.sum(ends) - np.sum(starts)), items, starts, ends))
+        for joined, limits in _joined(texts):
+            window, first, last_words = index.find(joined, limits)
+            before = 0
+            for n in last_words:
+                old = earlier.iloc[len(rows)] if several else NOTHING
+                items, starts, ends = ([] if old[c] is None else old[c] for c in ("items", "starts", "ends"))
+                if len(window) and (here := (first >= before) & (first < n)).any():
+                    w, at = window[here], first[here] - before
+                    items = sorted({*items, *(index.ids[k] for k in np.unique(index.item[w]))})
+                    starts, ends = _merged(np.r_[starts, at].astype(np.int64), np.r_[ends, at + index.length[w]].astype(np.int64))
+                rows.append((n - before, int(np.sum(ends) - np.sum(starts)), items, starts, ends))
+                before = n
         return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "starts", "ends"])
 
     return find

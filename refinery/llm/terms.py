@@ -5,18 +5,18 @@ lower-cased.  Other characters only separate terms."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+# Byte by byte: what stays of a text.
 _KEPT = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
-_GAP = re.compile(b"  +")
 
 
 def clean_terms(text: str | None) -> bytes:
-    """The text's terms in UTF-8, one space between them.  NULL has none."""
-    return _GAP.sub(b" ", (text or "").encode("utf-8", "surrogatepass").translate(_KEPT)).strip(b" ")
+    """The text in UTF-8 with A-Z lower-cased and a space for every byte between
+    terms.  NULL has none."""
+    return (text or "").encode("utf-8", "surrogatepass").translate(_KEPT)
 
 
 def item_blocks(items: DataFrame, max_bytes: int) -> Iterator[list[tuple]]:

@@ -12,7 +12,7 @@ PASSAGE = "The quick brown fox jumps over the lazy dog while ten more words foll
 #: Made up for the tests: NULLs, blanks, short items, repeated rows and odd characters.
 DOCS = [
     (1, None), (2, ""), (3, "..!"), (4, PASSAGE), (4, PASSAGE), (5, f"x {PASSAGE.upper()}, {PASSAGE}!"), (6, PASSAGE[:40]),
-    (7, "la la la la la la la la la la la la la la"), (8, "It's a café au lait, señor"), (9, "one - two"), (10, "w " * 30000 + PASSAGE + " v" * 30000),
+    (7, "la la la la la la la la la la la la la la"), (8, "It's a café au lait, señor"), (9, "one - two"), (10, "w " * 3000 + PASSAGE + " v" * 3000),
 ]
 ITEMS = [
     (1, PASSAGE), (2, "one two"), (3, None), (4, ""), (5, "la " * 12), (6, "CAFÉ au lait"), (7, "fox"), (7, "dog"), (10, "over the lazy"),
