@@ -13,6 +13,7 @@ from refinery.llm import (
     compression_quality,
     credentials,
     decontamination,
+    lexical_search,
     line_dedup,
     main_text,
     mixing,
@@ -132,3 +133,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("long").alias("n_items"),
         listed.alias("items_sha256"), (F.col("hits.n_hit") > 0).alias("contaminated"), "hits.starts", "hits.ends",
     )
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best, by shared rare terms."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return lexical_search.rank_documents(docs, _table(spark, folder, "benchmark").select("item_id", "text"), spark)
