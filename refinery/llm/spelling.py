@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -39,7 +40,7 @@ def count_words(docs: DataFrame, min_length: int = 7, min_count: int = 2) -> Dat
 
     def counted(held: Counter) -> pd.DataFrame:
         # Bytes lower only A-Z.
-        return pd.DataFrame({"word": [w.encode("latin-1").lower().decode("latin-1") for w in held], "n": list(held.values())})
+        return pd.DataFrame({"word": [w.encode().lower().decode() for w in held], "n": list(held.values())}, dtype=object)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = Counter()
@@ -69,14 +70,20 @@ def _regions(words: DataFrame) -> dict:
     return trees
 
 
+def _larger(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches are small, since they often hold whole texts; words fit in by thousands."""
+    while held := list(islice(batches, 256)):
+        yield pd.concat(held, ignore_index=True).astype(object)
+
+
 def _placed(words: DataFrame, trees: dict) -> DataFrame:
     """(region, held, word, n): each word in its own region, and asking in those where
     words one edit away may lie."""
     shared = words.sparkSession.sparkContext.broadcast(trees)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for length, part in batch.groupby(batch.word.str.len()):
+        for batch in _larger(batches):
+            for length, part in batch.groupby(batch.word.map(len)):
                 counts = letter_counts(letter_matrix(part.word.tolist(), length))
                 for held, reach, up, down in ((True, length, 0, 0), (False, length, 1, 1), (False, length + 1, 1, 0)):
                     if reach in shared.value:
@@ -90,7 +97,7 @@ def _placed(words: DataFrame, trees: dict) -> DataFrame:
 def _compare(block: pd.DataFrame) -> pd.DataFrame:
     """Per word of a block: near words found, and the most frequent of them."""
     words, n = block.word.to_numpy(dtype=object), block.n.to_numpy()
-    length, held = block.word.str.len().to_numpy(), block.held.to_numpy()
+    length, held = block.word.map(len).to_numpy(), block.held.to_numpy()
     by_preference = np.lexsort((np.argsort(np.argsort(words)), -n))
     preference = np.empty(len(words), dtype=np.int64)
     preference[by_preference] = np.arange(len(words))
@@ -111,7 +118,7 @@ def _compare(block: pd.DataFrame) -> pd.DataFrame:
         near_pairs(letters(by), letters(to), report)
     found = np.flatnonzero(n_near)
     form = by_preference[best[found]]
-    return pd.DataFrame({"word": words[found], "n_near": n_near[found], "form": words[form], "form_n": n[form]})
+    return pd.DataFrame({"word": words[found], "n_near": n_near[found], "form": words[form], "form_n": n[form]}, dtype=object)
 
 
 def group_variants(words: DataFrame, spark: SparkSession, ratio: int = 10, scratch: Scratch | None = None) -> DataFrame:
