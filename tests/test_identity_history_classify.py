@@ -105,13 +105,12 @@ def _history_bruteforce(rows, attrs):
     for k, times in by_key.items():
         versions = []
         for t in sorted(times):
-            for vals in sorted(times[t], key=lambda v: tuple((x is not None, x) for x in v)):
-                if not versions or versions[-1][1] != vals:
-                    versions.append((t, vals))
+            new = [v for v in times[t] if not versions or v != versions[-1][1]]
+            if new:
+                versions.append((t, max(new, key=lambda v: tuple((x is not None, x) for x in v))))
         for i, (t, vals) in enumerate(versions):
             nxt = versions[i + 1][0] if i + 1 < len(versions) else None
-            if nxt != t:
-                out.append((k, *vals, t, nxt, nxt is None))
+            out.append((k, *vals, t, nxt, nxt is None))
     return sorted(out, key=repr)
 
 
@@ -123,7 +122,7 @@ def test_change_history_across_buckets_matches_bruteforce(spark):
     for i in range(400):
         rows.append({
             "id": rng.choice(["hot", "hot", "hot", "a", "b", None]),
-            "ts": dt.datetime(2023, 1, 1) + dt.timedelta(days=rng.randrange(0, 700)),
+            "ts": dt.datetime(2023, 1, 1) + dt.timedelta(days=rng.choice([1, 7]) * rng.randrange(0, 100)),
             "name": rng.choice(["x", "y"]),
             "city": rng.choice(["p", None]),
         })
