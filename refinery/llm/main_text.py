@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -38,17 +39,25 @@ ASIDE_WORDS = frozenset(
 FIRM = frozenset("aside nav footer comment comments commentlist disqus replies respond related recommended".split())
 MAIN_WORDS = frozenset("article articlebody body-text content entry main main-content post post-body post-content story text".split())
 
+#: Neutral parts of names such as ``ad-slot``.
+PLAIN_WORDS = frozenset("area bar block bottom box container group inner item items left link links list outer panel right section slot top unit wrap wrapper".split())
+#: An opening tag ends these elements if they are still open.  Every block ends a paragraph.
+ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+
+# A quote counts only after an equals sign; elsewhere the next > ends the tag.
+_ATTRS = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-    rf"|<(?P<hidden>{'|'.join(HIDDEN)})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    rf"|<(?P<hidden>{'|'.join(HIDDEN)})(?=[\s/>]){_ATTRS}>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attrs>{_ATTRS})(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
 
 #: Blocks judged by hand: words, link share, words and link share of the block
-#: before and of the one after, container (1 article, 0 unmarked, -1 marked as
-#: navigation, advert, comment or the like), heading; and whether it is main text.
+#: before and of the one after, container (1 article, 0 unmarked, -0.5 unmarked but
+#: beside an article, -1 marked as navigation, advert, comment or the like),
+#: heading; and whether it is main text.
 LABELLED = (
     # paragraphs and headings of an article, long and short
     ((80, 0.0, 60, 0.0, 70, 0.0, 1, 0), 1), ((4, 0.0, 90, 0.0, 50, 0.0, 1, 0), 1), ((1, 0.0, 5, 0.0, 0, 0.0, 1, 0), 1),
@@ -67,15 +76,21 @@ LABELLED = (
     ((2, 1.0, 2, 1.0, 2, 1.0, 0, 0), 0), ((1, 1.0, 0, 0.0, 1, 1.0, 0, 0), 0), ((10, 0.9, 40, 0.0, 3, 1.0, 0, 0), 0),
     ((30, 0.8, 12, 0.9, 20, 0.8, 0, 0), 0), ((4, 0.6, 50, 0.0, 2, 1.0, 0, 0), 0), ((3, 0.0, 2, 1.0, 2, 1.0, 0, 0), 0),
     ((4, 0.0, 3, 1.0, 4, 0.9, 0, 0), 0), ((6, 0.0, 2, 1.0, 1, 1.0, 0, 0), 0),
+    # unmarked blocks beside an article: only long prose belongs to it
+    ((8, 0.0, 1, 1.0, 9, 0.0, -0.5, 0), 0), ((16, 0.0, 50, 0.0, 2, 1.0, -0.5, 0), 0), ((30, 0.1, 70, 0.0, 0, 0.0, -0.5, 0), 0),
+    ((2, 1.0, 2, 1.0, 3, 1.0, -0.5, 0), 0), ((70, 0.9, 2, 1.0, 40, 0.0, -0.5, 0), 0), ((5, 0.0, 0, 0.0, 30, 0.0, -0.5, 1), 0),
+    ((60, 0.0, 50, 0.0, 70, 0.0, -0.5, 0), 1), ((120, 0.1, 8, 0.0, 3, 1.0, -0.5, 0), 1),
 )
 
 
-def _container(name: str, attrs: str) -> int | None:
+def _container(name: str, attrs: str, above: int) -> int | None:
     """1 for an article, -1 for what surrounds one (-2 if it may hold other
-    articles), None if the element doesn't say."""
+    articles), None if the element doesn't say.  Inside an article (``above`` is 1)
+    a compound name such as ``share-price`` says nothing unless all its parts do."""
     marks = {m[1].lower(): html.unescape((m[2] or "").strip("\"'")).lower() for m in _ATTRIBUTE.finditer(attrs)} if attrs else {}
     words = set(f"{marks.get('class', '')} {marks.get('id', '')}".split())
-    words |= {part for w in words for part in re.split(r"[-_]+", w)}
+    parts = [(w, re.split(r"[-_]+", w)) for w in words]
+    words |= {part for _, all_parts in parts for part in all_parts if above != 1 or set(all_parts) <= ASIDE_WORDS | FIRM | PLAIN_WORDS}
     if FIRM & (words | {name}) and name not in ("html", "body", "main"):
         return -2
     if name in ASIDE or marks.get("role") in ASIDE_ROLES or "hidden" in marks or marks.get("aria-hidden") == "true":
@@ -85,9 +100,9 @@ def _container(name: str, attrs: str) -> int | None:
     return 1 if name in MAIN or marks.get("role") in ("main", "article") or words & MAIN_WORDS else None
 
 
-def text_blocks(page: str | None) -> list[tuple[str, int, int, int, int]]:
+def text_blocks(page: str | None) -> list[tuple[str, int, int, float, int]]:
     """(text, words, words in links, container, heading) of each non-empty block."""
-    page, blocks, stack = page or "", [], []
+    page, blocks, stack, still_open = page or "", [], [], Counter()
     parts: list[tuple[str, bool]] = []
     links = heading = 0
 
@@ -99,6 +114,11 @@ def text_blocks(page: str | None) -> list[tuple[str, int, int, int, int]]:
             blocks.append((text, n, min(n, linked), max(-1, stack[-1][1]) if stack else 0, heading))
         parts.clear()
 
+    def close() -> str:
+        name = stack.pop()[0]
+        still_open[name] -= 1
+        return name
+
     at = 0
     for m in _TOKEN.finditer(page):
         if m.start() > at:
@@ -119,27 +139,29 @@ def text_blocks(page: str | None) -> list[tuple[str, int, int, int, int]]:
         close_block()
         if name in ("h1", "h2", "h3", "h4", "h5", "h6"):
             heading = int(not closing)
-        elif name in ("p", "li", "dt", "dd", "tr", "td", "th", "hr", "option") and not m["attrs"]:
-            continue  # often left open, and they mark nothing
         if closing:
-            if any(n == name for n, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+            while still_open[name] and close() != name:
+                pass
             links = 0
-        else:
+        elif name != "hr":
+            while stack and (stack[-1][0] == "p" or stack[-1][0] in ENDED_BY.get(name, ())):
+                close()
             above = stack[-1][1] if stack else 0
-            own = _container(name, m["attrs"])
+            own = _container(name, m["attrs"], above)
             if name == "header":
                 own = own if above == 1 or own is not None else -1
             # Inside surroundings only an article element starts main text again, and in some not even that.
             kept = above if own is None or above == -2 or (above == -1 and own == 1 and name not in MAIN) else own
             stack.append((name, kept))
+            still_open[name] += 1
     parts.append((page[at:], links > 0))
     close_block()
+    if any(b[3] == 1 for b in blocks):
+        blocks = [(*b[:3], b[3] or -0.5, b[4]) for b in blocks]
     return blocks
 
 
-def measures(blocks: Sequence[tuple[str, int, int, int, int]]) -> np.ndarray:
+def measures(blocks: Sequence[tuple[str, int, int, float, int]]) -> np.ndarray:
     if not blocks:
         return np.zeros((0, 8))
     words, linked, container, heading = np.array([b[1:] for b in blocks], dtype=float).T
@@ -186,7 +208,9 @@ def main_text(page: str | None, tree=None) -> str:
 
 def add_main_text(pages: DataFrame, labelled: Sequence[tuple[Sequence[float], int]] = LABELLED, source: str = "html", result: str = "text") -> DataFrame:
     """``pages`` with the main text of each page in ``result``: kept blocks in page
-    order, joined by one space.  Empty for a page that is NULL or has none."""
+    order, joined by one space.  Empty for a page that is NULL or has none.  Repeated
+    pages each get their own text; other columns stay, and one named as ``result``
+    is replaced."""
     bound_batches(pages.sparkSession)
     tree = fit_tree(np.array([x for x, _ in labelled], dtype=float), np.array([y for _, y in labelled]))
 

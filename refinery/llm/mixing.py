@@ -104,7 +104,8 @@ def mix(
     ``sources`` are the columns that name a document's sources, ``weigh`` gives
     each source's weight from the sorted list of them.  NULL is a source of its
     own, sorted last.  At most one 65,536th of a pattern is taken in part; all
-    other documents are taken a whole number of times.  Reruns choose alike."""
+    other documents are taken a whole number of times.  Reruns choose alike.  Other
+    columns stay, whatever their names; only one named as ``result`` is replaced."""
     spark = docs.sparkSession
     scratch = Scratch(spark, "mixing")
     pattern = F.array_sort(F.array_distinct(F.transform(F.array(*sources), lambda s: F.struct(s.isNull().alias("none"), s.alias("name")))))
@@ -138,11 +139,13 @@ def mix(
         share_of_edge = min(1.0, covered / fine[p][edge]) if fine.get(p, {}).get(edge) else 0.0
         plan.append((_struct(p), sizes[p[0]], float(targets[p[0]]), int(taken[p] // w) if w else 0, edge, share_of_edge))
     plan = spark.createDataFrame(
-        plan, f"__of {PATTERN}, source_size long, target double, readings long, edge long, edge_share double"
+        [(p[0], p[1:]) for p in plan],
+        f"__of {PATTERN}, __plan struct<source_size:long,target:double,readings:long,edge:long,edge_share:double>",
     )
-    part = F.when(F.col("__bin") < F.col("edge"), 1.0).when(F.col("__bin") == F.col("edge"), F.col("edge_share")).otherwise(0.0)
-    words = F.col("__size") * F.col("readings") + F.round(F.col("__size") * part).cast("long")
-    mixed = F.struct(F.col("__size").alias("size"), "source_size", "target", words.alias("taken"))
+    planned = lambda c: F.col(f"__plan.{c}")
+    part = F.when(F.col("__bin") < planned("edge"), 1.0).when(F.col("__bin") == planned("edge"), planned("edge_share")).otherwise(0.0)
+    words = F.col("__size") * planned("readings") + F.round(F.col("__size") * part).cast("long")
+    mixed = F.struct(F.col("__size").alias("size"), planned("source_size"), planned("target"), words.alias("taken"))
     kept = [F.col(f"d.{c}") for c in docs.columns if c != result]
     return sized.alias("d").join(F.broadcast(plan), F.col("__pattern") == F.col("__of")).select(*kept, mixed.alias(result))
 

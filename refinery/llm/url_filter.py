@@ -22,7 +22,7 @@ from refinery.llm.scratch import Scratch
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HREF = r"""(?i)<a\s[^>]*?href\s*=\s*["']?((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 DAMPING = 0.85
-ROUNDS = 8
+SETTLED = 0.001
 BLOCKED_SHARE = 0.5
 
 
@@ -56,9 +56,9 @@ def host_edges(pages: DataFrame, links: Column) -> DataFrame:
     linked = linked.groupBy("src", "dst").agg(F.lit(False).alias("family"), F.count("*").alias("n"))
     known = linked.select(F.col("src").alias("host")).union(linked.select("dst")).union(pages.select("host")).distinct()
     labels = F.split("host", r"\.")
-    # Domains of three labels at least; names over 253 characters cannot exist.
+    # Domains of three labels at least.
     above = F.when(
-        (F.size(labels) > 3) & (F.length("host") <= 253),
+        F.size(labels) > 3,
         F.transform(F.sequence(F.lit(2), F.greatest(F.size(labels) - 2, F.lit(2))), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), ".")),
     )
     named = known.select("host", F.explode(above).alias("parent")).join(known.select(F.col("host").alias("parent")), "parent")
@@ -71,8 +71,11 @@ def too_bad(share: float) -> Column:
     return (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= share)
 
 
-def spread(edges: DataFrame, seeds: DataFrame, share: float, scratch: Scratch, rounds: int = ROUNDS) -> DataFrame:
-    """(host, trust, distrust) after ``rounds`` steps from the start weights in ``seeds``.
+def spread(edges: DataFrame, seeds: DataFrame, share: float, scratch: Scratch) -> DataFrame:
+    """(host, trust, distrust) from the start weights in ``seeds``, once no host's
+    weight grows by more than SETTLED in a step.  Weights only grow and each link
+    passes on less than it gets, so this ends, after as many steps as the longest
+    chain of links that still matters.
 
     Trust goes first, along the edges.  Distrust then goes against them, and only
     from hosts that are blocked by then: what a host sends can return to it only
@@ -87,30 +90,34 @@ def spread(edges: DataFrame, seeds: DataFrame, share: float, scratch: Scratch, r
     )
     base = scratch.keep(seeds.select("host", "trust", "distrust"), "seeds")
 
-    trust = base.select("host", "trust")
-    for step in range(rounds):
+    trust, step, grown = base.select("host", "trust"), 0, True
+    while grown:
         moved = edges.join(trust, edges["src"] == trust["host"]).select(F.col("dst").alias("host"), (DAMPING * F.col("trust") * F.col("passed")).alias("trust"))
-        trust = base.select("host", "trust").union(moved).groupBy("host").agg(F.sum("trust").alias("trust"))
-        if step % 4 == 3:
-            trust = scratch.keep(trust, f"trust-{step}")
+        both = base.select("host", "trust", F.lit(0.0).alias("old")).union(moved.withColumn("old", F.lit(0.0)))
+        both = both.union(trust.select("host", F.lit(0.0), "trust")).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("old").alias("old"))
+        trust, step = scratch.keep(both, f"trust-{step}"), step + 1
+        grown = not trust.where(F.col("trust") - F.col("old") > SETTLED).isEmpty()
+        trust = trust.select("host", "trust")
 
     start = scratch.keep(
         trust.join(base.select("host", "distrust"), "host", "left").select("host", "trust", F.coalesce("distrust", F.lit(0.0)).alias("distrust")), "start"
     )
-    ranks = start
-    for step in range(rounds):
+    ranks, step, grown = start, 0, True
+    columns = ("trust", "distrust", "linked", "related", "old")
+    only = lambda frame, **given: frame.select("host", *(given.get(c, F.lit(0.0)).alias(c) for c in columns))
+    while grown:
         bad = ranks.where(too_bad(share)).select("host", F.least("distrust", F.lit(1.0)).alias("sent"))
         heard = edges.join(bad, edges["dst"] == bad["host"]).select(F.col("src").alias("host"), "family", (DAMPING * F.col("sent") * F.col("heard")).alias("heard"))
         ranks = (
-            start.select("*", F.lit(0.0).alias("linked"), F.lit(0.0).alias("related"))
-            .unionByName(heard.select(
-                "host", F.lit(0.0).alias("trust"), F.lit(0.0).alias("distrust"),
-                F.when(~family, F.col("heard")).otherwise(0.0).alias("linked"), F.when(family, F.col("heard")).otherwise(0.0).alias("related"),
-            ))
-            .groupBy("host").agg(F.sum("trust").alias("trust"), (F.sum("distrust") + F.greatest(F.sum("linked"), F.sum("related"))).alias("distrust"))
+            only(start, trust=F.col("trust"), distrust=F.col("distrust"))
+            .union(only(heard, linked=F.when(~family, F.col("heard")).otherwise(0.0), related=F.when(family, F.col("heard")).otherwise(0.0)))
+            .union(only(ranks, old=F.col("distrust")))
+            .groupBy("host").agg(
+                F.sum("trust").alias("trust"), (F.sum("distrust") + F.greatest(F.sum("linked"), F.sum("related"))).alias("distrust"), F.sum("old").alias("old")
+            )
         )
-        if step % 4 == 3:
-            ranks = scratch.keep(ranks, f"ranks-{step}")
+        ranks, step = scratch.keep(ranks, f"ranks-{step}"), step + 1
+        grown = not ranks.where(F.col("distrust") - F.col("old") > SETTLED).isEmpty()
     return ranks
 
 

@@ -3,9 +3,11 @@
 import math
 import os
 import re
+import time
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +91,32 @@ def test_main_text_leaves_the_surroundings_out():
     assert main_text.main_text("just a few plain words") == "just a few plain words"
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<article><p>One.</p><p class="promo">Buy now</p><p>Two.</p><h2>Three</h2><div>Four</div></article>', "One. Two. Three Four"),
+    ("<article><p title=it's>Don't stop</p><p>here</article>", "Don't stop here"),
+    ('<article><p class="a"">Hello</p></article>', "Hello"),
+    ('<article><div class="story-form">A sonnet</div><p class="share-price">Up 3</p><div class="ad-slot">Buy</div></article>', "A sonnet Up 3"),
+    ("<article><ul><li class=promo>Buy<li>One<li>Two</ul><table><tr><td class=ad>x<td>y<tr><td>z</table>End</article>", "One Two y z End"),
+    ("<div>Buy this today.</div><article><p>Short.</p></article><div>All rights reserved.</div>", "Short."),
+])
+def test_articles_are_kept_whole(page, text):
+    assert main_text.main_text(page) == text
+
+
+def test_stray_tags_take_linear_time():
+    start = time.time()
+    main_text.main_text("<div>" * 100_000 + "</section>" * 100_000 + "<p title='" + "x='" * 50_000)
+    assert time.time() - start < 20
+
+
+def test_class_names_are_one_measure_among_several(data_root):
+    """On pages without class and id attributes the same text is found."""
+    names = re.compile(r"""\s(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
+    pages = pq.read_table(os.path.join(data_root, "sf0.001", "pages.parquet"))["html"].to_pylist()
+    same = [main_text.main_text(names.sub("", page)) == main_text.main_text(page) for page in pages if page]
+    assert np.mean(same) > 0.95
+
+
 def test_unmarked_page_by_words_and_links():
     links = "".join(f"<div><a href='/{k}'>Item {k}</a></div>" for k in range(6))
     prose = "<div>" + "many words of plain prose that go on for a while " * 4 + "</div>"
@@ -122,6 +150,14 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert {r.page_id: r.verdict for r in found.collect()} == {1: "block", 2: "block", 3: "allow", 4: "allow"}
 
 
+def test_distrust_follows_long_chains(spark):
+    """Each of 14 hosts has a fifth of its pages blocked and links to the next one."""
+    pages = [(20 * h + k, f"http://h{h}.io/{'bad' if k == 0 else 'ok'}", f'<a href="http://h{h + 1}.io/">x</a>') for h in range(14) for k in range(5)]
+    pages.append((999, "http://h14.io/bad", None))
+    found = url_filter.judge_urls(spark.createDataFrame(pages, "page_id int, url string, html string"), [("block", "io/bad")])
+    assert {r.verdict for r in found.collect()} == {"block"}
+
+
 def test_only_named_domains_pass_distrust_and_none_comes_back(spark):
     pages = [(k, f"http://blog.shop.example.com/{'de' if k < 2 else 'en'}/{k}", None) for k in range(10)]
     # The domain above the first one is named two labels up; the one between is not.
