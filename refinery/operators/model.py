@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
@@ -12,13 +12,14 @@ def find_hot_keys(df: DataFrame, key: str, share: float) -> list:
     """Non-NULL keys holding more than ``share`` of the rows.
 
     At most ``1 / share`` keys can qualify, so the list brought to the
-    driver has a proven bound whatever the data size."""
+    driver has a proven bound whatever the data size.  One grouped pass gives
+    both the counts and their total."""
     if not 0 < share < 1:
         raise ValueError("share must lie between 0 and 1")
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.count()
-    hot = counts.filter(F.col("_n") > F.lit(share * total)).select(key).limit(int(1 / share) + 1)
-    return [r[0] for r in hot.collect()]
+    total = Observation()
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).observe(total, F.sum("_n").alias("rows"))
+    most = counts.filter(F.col(key).isNotNull()).orderBy(F.desc("_n")).limit(int(1 / share) + 1).collect()
+    return [r[0] for r in most if r["_n"] > share * total.get["rows"]]
 
 
 def enrich_left(
