@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refinery.session import run_dir
+from refinery.session import stored_once
 
 BLOCK = 256
 
@@ -19,11 +19,8 @@ def frequent_pairs(rows: DataFrame, basket: str, item: str, min_percent: int = 1
     A pair can't be more frequent than its items, so rare items are dropped before
     any pair is made.  What is left of a large basket is cut into blocks of about
     BLOCK items, and pairs of blocks are combined apart from each other."""
-    spark = rows.sparkSession
-    folder = run_dir(spark, "baskets")
     held = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct()
-    held.write.parquet(f"{folder}/held")
-    held = spark.read.schema(held.schema).parquet(f"{folder}/held")
+    held = stored_once(held, "baskets")
     total = held.select("basket").distinct().count()
 
     common = held.groupBy("item").agg(F.count("*").alias("n")).where(100 * F.col("n") >= min_percent * total)
@@ -31,8 +28,7 @@ def frequent_pairs(rows: DataFrame, basket: str, item: str, min_percent: int = 1
     sizes = kept.groupBy("basket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
     kept = kept.join(sizes, "basket", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     kept = kept.withColumn("own", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"))
-    kept.write.parquet(f"{folder}/kept")
-    kept = spark.read.schema(kept.schema).parquet(f"{folder}/kept")
+    kept = stored_once(kept, "common-items")
 
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     a = kept.select("basket", F.col("own").alias("block_a"), others.alias("block_b"), F.col("item").alias("item_a"), F.col("n").alias("baskets_a"))

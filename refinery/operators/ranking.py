@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from refinery.session import run_dir
+from refinery.session import stored_once
 
 
 def global_rank(df: DataFrame, order: Sequence[str], rank_as: str = "rank", partitions: int | None = None) -> DataFrame:
@@ -19,11 +19,9 @@ def global_rank(df: DataFrame, order: Sequence[str], rank_as: str = "rank", part
     of which there are as many as partitions.  Rows equal in all of ``order``
     would share a range, so make it unique where many rows may tie."""
     spark = df.sparkSession
-    path = run_dir(spark, "ranked")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    ranged.write.parquet(path)
-    ranged = spark.read.schema(ranged.schema).parquet(path)
+    ranged = stored_once(ranged, "ranked")
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("_size"))
     starts = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))

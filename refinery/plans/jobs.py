@@ -15,12 +15,13 @@ from refinery.operators.dedup import dedup_by_key, keep_latest, label_survivors
 from refinery.operators.history import change_history
 from refinery.operators.identity import cluster_sizes, connected_components
 from refinery.operators.model import find_hot_keys
+from refinery.operators.outliers import group_outliers
 from refinery.operators.profile import key_profile, null_profile, value_counts
 from refinery.plans import reports
 from refinery.plans.pipeline import HOT_KEY_SHARE, build_star_schema
 from refinery.plans import retail as RT
 from refinery.plans import rules as R
-from refinery.session import run_dir
+from refinery.session import stored_once
 from refinery.sources.csv import RECORD_LINE, count_fields
 from refinery.sources.tables import TableStore
 
@@ -335,11 +336,7 @@ def silver_orders_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Silver orders and customers, each computed once and written to a folder of this call."""
-    folder = run_dir(spark, "silver")
-    frames = {"orders": silver_orders_frame(spark, data_dir), "customers": silver_customers_frame(spark, data_dir)}
-    for name, frame in frames.items():
-        frame.write.parquet(f"{folder}/{name}")
-    return tuple(spark.read.schema(frame.schema).parquet(f"{folder}/{name}") for name, frame in frames.items())
+    return stored_once(silver_orders_frame(spark, data_dir), "silver-orders"), stored_once(silver_customers_frame(spark, data_dir), "silver-customers")
 
 
 def enriched_frame(spark: SparkSession, data_dir: str, trim_order_keys: bool = False, matched_as: str | None = None) -> DataFrame:
@@ -564,7 +561,8 @@ def predict_categories(enriched: DataFrame) -> DataFrame:
 
 def category_from_product_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted standard category for orders whose category is missing or unknown."""
-    return predict_categories(dated_orders(spark, data_dir))
+    orders = silver_orders_frame(spark, data_dir).select("order_id", "product_name", "category")
+    return predict_categories(stored_once(orders, "named-orders"))
 
 
 # ---------------------------------------------------------------- delivery and status reports
@@ -639,6 +637,13 @@ def return_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- settled products, feeds, cohorts, identities
 
 
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows whose unit price reads as valid but lies far from the product's usual
+    price, such as a shifted decimal."""
+    raw = shop_orders(spark, data_dir).select("order_id", "product_id", "extract_file", RT.unit_price_value("unit_price").alias("unit_price"))
+    return group_outliers(raw, "product_id", "unit_price", median_as="median_price").select(*raw.columns, "median_price")
+
+
 def product_dimension_resolved(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """One settled name and category per product id; replaces table dim_product_resolved."""
     raw = shop_orders(spark, data_dir).filter(F.col("product_id").isNotNull())

@@ -15,6 +15,7 @@ from refinery.functions import date_key, read_int
 from refinery.operators.dedup import keep_latest
 from refinery.operators.model import top_k_per_group
 from refinery.plans.retail import discount_value
+from refinery.session import stored_once
 
 
 def _measures(with_avg: bool = True) -> list:
@@ -144,13 +145,14 @@ def rfm_segments(enriched: DataFrame, matched_as: str, accuracy: int = 10000) ->
     Quintile cut points come from ``percentile_approx`` as one row of twelve
     numbers (bounded whatever the data size), which is brought to the driver
     and turned into ``when`` expressions, so scoring needs no join."""
-    matched = enriched.filter(F.col(matched_as))
-    latest = matched.agg(F.max("order_date").alias("d")).first()["d"]
-    per = matched.groupBy("customer_id").agg(
+    per = enriched.filter(F.col(matched_as)).groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count("order_id").cast("bigint").alias("frequency"),
         F.sum("total_amount").alias("monetary"),
     )
+    # One row per customer is read three times from here on, the orders only once.
+    per = stored_once(per, "segments")
+    latest = per.agg(F.max("last_order_date").alias("d")).first()["d"]
     per = per.withColumn(
         "recency_days", F.datediff(F.lit(latest), F.col("last_order_date")) if latest else F.lit(None).cast("int")
     )
