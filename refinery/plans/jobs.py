@@ -637,6 +637,22 @@ def return_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- settled products, feeds, cohorts, identities
 
 
+def order_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders delivered in differing versions, and how far their total depends on the
+    version that deduplication keeps.
+
+    Equal records are one version.  ``rejected_versions`` are those without a valid
+    quantity, which would remove the order from silver."""
+    versions = shop_orders(spark, data_dir).select(*R.ORDER_FIELDS).distinct()
+    quantity = RT.quantity_value("quantity")
+    valid = F.coalesce(quantity >= 0, F.lit(False))
+    total = F.when(valid, RT.line_total(quantity, RT.unit_price_value("unit_price"), RT.discount_value("discount")))
+    return versions.select("order_id", valid.alias("valid"), total.alias("total")).groupBy("order_id").agg(
+        F.count("*").alias("versions"), F.count_if(~F.col("valid")).alias("rejected_versions"),
+        F.min("total").alias("min_total"), F.max("total").alias("max_total"),
+    ).filter("versions > 1")
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order rows whose unit price reads as valid but lies far from the product's usual
     price, such as a shifted decimal."""
