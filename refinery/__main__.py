@@ -17,7 +17,7 @@ import argparse
 import inspect
 import sys
 
-from refinery.plans import customer_jobs, jobs, pipeline
+from refinery.plans import customer_jobs, jobs, pipeline, sales_jobs
 from refinery.sources.tables import TableStore
 from refinery.streaming import jobs as streams
 
@@ -32,8 +32,9 @@ _NOT_JOBS = {
 def available_jobs() -> dict:
     """Job name -> function of (spark, data_dir)."""
     out = {}
-    for name, fn in inspect.getmembers(jobs, inspect.isfunction) + inspect.getmembers(customer_jobs, inspect.isfunction):
-        if fn.__module__ not in (jobs.__name__, customer_jobs.__name__) or name.startswith("_") or name in _NOT_JOBS:
+    modules = (jobs, customer_jobs, sales_jobs)
+    for name, fn in (member for module in modules for member in inspect.getmembers(module, inspect.isfunction)):
+        if fn.__module__ not in {m.__name__ for m in modules} or name.startswith("_") or name in _NOT_JOBS:
             continue
         params = list(inspect.signature(fn).parameters)
         if params[:2] == ["spark", "data_dir"]:

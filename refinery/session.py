@@ -75,6 +75,12 @@ def input_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (any Hadoop file system)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def scale_settings(total_input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Session settings for a run over ``total_input_bytes`` of input.
 

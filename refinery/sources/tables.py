@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refinery.session import run_dir
+from refinery.session import path_exists, run_dir
 
 
 @dataclass
@@ -56,3 +56,16 @@ class TableStore:
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.table(self.name(layer, table))
+
+    def attach(self, layer: str, table: str) -> bool:
+        """Whether the table exists, by name or as files that a catalog without memory
+        of earlier applications lost; these get their name back."""
+        name, folder = self.name(layer, table), f"{self.root}/{layer}/{table.lower()}"
+        if self.spark.catalog.tableExists(name):
+            return True
+        if not path_exists(self.spark, f"{folder}/_SUCCESS"):
+            return False
+        self.spark.sql(f"CREATE TABLE {name} USING {self.fmt} LOCATION '{folder}'")
+        if any(c.isPartition for c in self.spark.catalog.listColumns(name)):
+            self.spark.catalog.recoverPartitions(name)
+        return True
