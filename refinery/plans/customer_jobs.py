@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from refinery.operators.asof import version_as_of
 from refinery.operators.baskets import frequent_pairs
+from refinery.operators.model import find_hot_keys
 from refinery.operators.ranking import even_groups, global_rank
 from refinery.operators.survivorship import surviving
 from refinery.plans import jobs
 from refinery.plans import retail as RT
+from refinery.plans.pipeline import HOT_KEY_SHARE
 from refinery.sources.tables import TableStore
 
 VERSION_ATTRS = ("customer_name", "city", "state", "loyalty_points", "status")
@@ -100,3 +102,41 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("together") / F.col("baskets_a")).alias("confidence_a_to_b"), (F.col("together") / F.col("baskets_b")).alias("confidence_b_to_a"),
         (share("together") / (share("baskets_a") * share("baskets_b"))).alias("lift"),
     )
+
+
+def purchase_habits(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer with orders: the most frequent category, product and store, and the
+    median number of days between order days.
+
+    Orders are first counted per customer and value, so a frequent customer's orders
+    never come together; only their different values do."""
+    kinds = {"category": "category", "product": "product_id", "store": "store_location", "day": "order_date"}
+    entries = F.array(*(F.struct(F.lit(k).alias("kind"), F.col(c).cast("string").alias("value")) for k, c in kinds.items()))
+    counts = orders.where("customer_id IS NOT NULL").select("customer_id", F.inline(entries)).groupBy("customer_id", "kind", "value").agg(F.count("*").alias("n"))
+    of = lambda kind: (F.col("kind") == kind) & F.col("value").isNotNull()
+    usual = lambda kind: F.min(F.when(of(kind), F.struct(-F.col("n"), F.col("value").alias("value"))))["value"].alias(f"usual_{kind}")
+    habits = counts.groupBy("customer_id").agg(
+        F.sum(F.when(F.col("kind") == "day", F.col("n"))).alias("orders"), usual("category"), usual("product"), usual("store"),
+        F.array_sort(F.collect_list(F.when(of("day"), F.col("value").cast("date")))).alias("days"),
+    )
+    after = F.slice("days", 2, F.greatest(F.size("days") - 1, F.lit(0)))
+    gaps = F.array_sort(F.filter(F.zip_with(after, "days", F.datediff), lambda gap: gap.isNotNull()))
+    middle = lambda n: F.get("gaps", F.floor((F.size("gaps") - n) / 2).cast("int"))
+    return habits.withColumn("gaps", gaps).join(customers.select("customer_id", "customer_name"), "customer_id").select(
+        "customer_id", "customer_name", "orders", "usual_category", "usual_product", "usual_store", F.size("days").cast("long").alias("order_days"),
+        F.when(F.size("gaps") > 0, (middle(1) + middle(0)) / 2).alias("usual_gap_days"),
+    )
+
+
+def customer_purchase_habits(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """What, where and how often each customer usually buys, for well-timed offers.
+
+    Replaces tables silver_orders and silver_customers, both arranged by customer, so that
+    joins by customer move neither; very frequent customers are read apart, by many tasks."""
+    store = store or jobs.default_store(spark, "purchase_habits", data_dir)
+    hot = find_hot_keys(jobs.shop_orders(spark, data_dir), "customer_id", HOT_KEY_SHARE)
+    orders = store.replace_arranged(jobs.silver_orders_frame(spark, data_dir), "silver", "silver_orders", "customer_id", hot)
+    customers = store.replace_arranged(jobs.silver_customers_frame(spark, data_dir), "silver", "silver_customers", "customer_id")
+    frequent = F.col("customer_id").isin(hot)
+    rest = purchase_habits(orders.where(~frequent), customers)
+    return rest.unionByName(purchase_habits(store.read_unarranged("silver", "silver_orders").where(frequent), customers.where(frequent)))

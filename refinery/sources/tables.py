@@ -8,9 +8,11 @@ layer boundary exactly as a warehouse would.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from refinery.session import path_exists, run_dir
 
@@ -57,6 +59,23 @@ class TableStore:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.table(self.name(layer, table))
 
+    def replace_arranged(self, df: DataFrame, layer: str, table: str, key: str, hot_keys: Sequence = ()) -> DataFrame:
+        """Replace a table by ``df`` in buckets of ``key``, and return the stored table.
+
+        Joins and groupings by ``key`` then leave the table where it is.  Each bucket is one
+        file, but rows of ``hot_keys`` are written by all tasks, in one file each."""
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        bucket = F.pmod(F.hash(key), F.lit(buckets))
+        spread = F.when(F.col(key).isin(list(hot_keys)) | F.col(key).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(buckets)).cast("int"))
+        placed = df.repartitionById(buckets, F.coalesce(spread, bucket))
+        placed.write.format(self.fmt).mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(self.name(layer, table))
+        return self.read(layer, table)
+
+    def read_unarranged(self, layer: str, table: str) -> DataFrame:
+        """A stored table without regard to its buckets, so that tasks share a large one."""
+        schema = self.read(layer, table).schema
+        return self.spark.read.format(self.fmt).schema(schema).load(f"{self.root}/{layer}/{table.lower()}")
+
     def attach(self, layer: str, table: str) -> bool:
         """Whether the table exists, by name or as files that a catalog without memory
         of earlier applications lost; these get their name back."""
