@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from refinery.llm import compression_quality, jobs, main_text, pieces, url_filter, vector_search
@@ -26,17 +27,46 @@ TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("chunk", [64, 333, 1 << 15])
-def test_chunked_encoding_is_as_good_as_whole(spark, model, chunk):
+@pytest.mark.parametrize("chunk, fan_in", [(64, 2), (333, 256), (1 << 15, 256)])
+def test_chunks_get_the_ids_of_the_whole_text(spark, model, monkeypatch, chunk, fan_in):
+    monkeypatch.setattr(pieces, "FAN_IN", fan_in)
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(TEXTS)], "doc_id int, text string, ids string")
     found = pieces.decode(pieces.encode(docs, model, chunk=chunk), model, result="decoded").collect()
     assert len(found) == len(TEXTS)
-    vocabulary = pieces.Vocabulary(model)
-    worth = lambda ids: sum(vocabulary.unknown / len(ids) if k in vocabulary.bytes else vocabulary.scores[k] for k in ids)
+    library, vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.Vocabulary(model)
     for r in found:
         assert r.decoded == (r.text or "")
-        whole = vocabulary.encode([" " + r.text])[0] if r.text else []
-        assert worth([k for k in r.ids if k not in vocabulary.bytes]) == pytest.approx(worth([k for k in whole if k not in vocabulary.bytes]))
+        if "▁" in (r.text or ""):  # the library takes a written "▁" for a space
+            assert r.ids == vocabulary.encode([" " + r.text])[0]
+        else:
+            assert r.ids == library.encode(r.text or "")
+
+
+@pytest.mark.parametrize("chunk", [64, 700, 1 << 15])
+def test_document_ids_are_those_of_the_library(spark, model, data_root, chunk):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    for r in pieces.encode(docs, model, chunk=chunk).collect():
+        assert r.ids == library.encode(r.text or "")
+
+
+def scored_model(scores):
+    """A model of scored pieces, written as the library reads it."""
+    field = lambda number, kind, data: bytes([number << 3 | kind]) + data
+    sized = lambda number, data: field(number, 2, bytes([len(data)]) + data)
+    entry = lambda piece, score, kind: sized(1, sized(1, piece.encode()) + field(2, 5, np.float32(score).tobytes()) + field(3, 0, bytes([kind])))
+    entries = [entry("<unk>", 0, 2), *(entry(p, s, 1) for p, s in scores.items())]
+    return b"".join(entries) + sized(2, field(3, 0, b"\x01")) + sized(3, sized(1, b"identity") + field(4, 0, b"\x00"))
+
+
+def test_scored_pieces_reach_the_best_total(spark):
+    scores = {"▁": -2.125, "a": -3.25, "b": -3.5, "ab": -4.75, "ba": -5.0, "aba": -6.5, "▁a": -4.0, "bab": -7.0625, "abba": -8.03125}
+    model = scored_model(scores)
+    texts = ["".join("ab "[(k * k * j + k // 3) % (2 + j % 2)] for k in range(300)) for j in range(1, 9)]
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    worth = lambda ids: sum(scores[library.id_to_piece(k)] for k in ids)
+    for r in pieces.encode(spark.createDataFrame([(t,) for t in texts], "text string"), model, chunk=10).collect():
+        assert worth(r.ids) == worth(library.encode(r.text)) and "".join(map(library.id_to_piece, r.ids)) == "▁" + r.text.replace(" ", "▁")
 
 
 def test_every_document_is_restored(spark, sf001):
