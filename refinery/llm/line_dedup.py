@@ -4,7 +4,8 @@ Two fixed-size bit filters over all lines, one for hashes seen once and one
 for hashes seen again, tell which lines may repeat.  Only those are shuffled,
 as 128-bit digests, to count their documents exactly and to choose the one
 document that keeps the line.  A full filter lets more lines through to the
-exact count; it never hides a repeat."""
+exact count; it never hides a repeat.  Texts that lose no line stay where they
+are; a third filter, over document ids, tells which ones may lose some."""
 
 from __future__ import annotations
 
@@ -59,6 +60,19 @@ def _repeat_filter(texts: DataFrame, min_chars: int, bits: int) -> np.ndarray:
     return layers[1] if len(layers) else np.zeros(bits // 8, dtype=np.uint8)
 
 
+def _cell_filter(cells: DataFrame, bits: int) -> np.ndarray:
+    """A filter with the bits at ``cells`` set."""
+
+    def sketch(batches: Iterator[pd.DataFrame]) -> np.ndarray:
+        layers = np.zeros((1, bits // 8), dtype=np.uint8)
+        for batch in batches:
+            set_bits(layers[0], batch.iloc[:, 0].to_numpy())
+        return layers
+
+    layers = fold_table(cells, sketch, np.bitwise_or)
+    return layers[0] if len(layers) else np.zeros(bits // 8, dtype=np.uint8)
+
+
 def drop_repeated_lines(
     docs: DataFrame,
     spark: SparkSession,
@@ -101,10 +115,17 @@ def drop_repeated_lines(
         .where(F.col("n_docs") >= min_docs).select("digest", "keeper"),
         "keepers",
     )
-    losses = (
+    losses = scratch.keep(
         held.join(keepers, "digest").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-        .groupBy(F.col("doc_id").alias("__loser")).agg(F.collect_set("digest").alias("__lost"))
+        .groupBy(F.col("doc_id").alias("__loser")).agg(F.collect_set("digest").alias("__lost")),
+        "losses",
     )
+    cell = lambda doc_id: F.pmod(F.xxhash64(doc_id), F.lit(bits))
+    losers = spark.sparkContext.broadcast(_cell_filter(losses.select(cell("__loser")), bits))
+
+    @F.pandas_udf("boolean")
+    def may_lose(cells: pd.Series) -> pd.Series:
+        return pd.Series(has_bits(losers.value, cells.to_numpy()))
 
     @F.pandas_udf("kept_text string, n_lines long, n_dropped long")
     def without(texts: pd.Series, lost: pd.Series) -> pd.DataFrame:
@@ -116,5 +137,9 @@ def drop_repeated_lines(
             rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(rows, columns=["kept_text", "n_lines", "n_dropped"], dtype=object)
 
-    joined = docs.join(losses, docs["doc_id"].eqNullSafe(F.col("__loser")), "left")
-    return joined.withColumn(result, without(docs["text"], F.col("__lost"))).drop("__loser", "__lost")
+    text = F.coalesce("text", F.lit(""))
+    as_is = F.struct(text.alias("kept_text"), F.size(F.split(text, "\n")).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped"))
+    suspected = may_lose(cell("doc_id"))
+    joined = docs.where(suspected).join(losses, F.col("doc_id").eqNullSafe(F.col("__loser")), "left")
+    changed = joined.withColumn(result, without("text", "__lost")).drop("__loser", "__lost")
+    return docs.where(~suspected).withColumn(result, as_is).unionByName(changed)
