@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators.asof import version_as_of
-from refinery.operators.baskets import frequent_pairs
+from refinery.operators.baskets import frequent_pairs, next_items
 from refinery.operators.model import find_hot_keys
 from refinery.operators.ranking import even_groups, global_rank
 from refinery.operators.survivorship import surviving
@@ -91,11 +91,14 @@ def customer_golden_records(spark: SparkSession, data_dir: str, store: TableStor
     return store.replace(golden_records(customers, clusters), "gold", "customer_master")
 
 
+def _bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.shop_orders(spark, data_dir).where(RT.quantity_value("quantity") >= 0)
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that at least 1% of customers have both bought, with support,
     confidence and lift."""
-    bought = jobs.shop_orders(spark, data_dir).where(RT.quantity_value("quantity") >= 0)
-    pairs = frequent_pairs(bought, "customer_id", "product_id")
+    pairs = frequent_pairs(_bought(spark, data_dir), "customer_id", "product_id")
     share = lambda n: F.col(n) / F.col("baskets")
     return pairs.select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("together").alias("customers"), share("together").alias("support"),
@@ -104,6 +107,12 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def next_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five products to offer each customer next: the most similar to one already
+    bought, which is given as the reason."""
+    return next_items(_bought(spark, data_dir), "customer_id", "product_id")
+
+
 def purchase_habits(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer with orders: the most frequent category, product and store, and the
     median number of days between order days.

@@ -127,3 +127,52 @@ def test_products_bought_together(spark, odd):
         n, na, nb, total = want[r.product_a, r.product_b]
         assert (r.customers, r.support, r.confidence_a_to_b, r.confidence_b_to_a) == (n, n / total, n / na, n / nb)
         assert r.lift == pytest.approx(n * total / (na * nb))
+
+
+def offers_of(rows, top=5, least=3):
+    """Every absent item compared with every item of the basket."""
+    held, single, both = defaultdict(set), Counter(), Counter()
+    for basket, item in rows:
+        if basket is not None and item is not None:
+            held[basket].add(item)
+    for items in held.values():
+        single.update(items)
+        both.update(combinations(sorted(items), 2))
+    alike = defaultdict(dict)
+    for (a, b), n in both.items():
+        if n >= least:
+            alike[a][b] = alike[b][a] = n / (single[a] + single[b] - n)
+    out = set()
+    for basket, items in held.items():
+        best = {}
+        for i in sorted(items):
+            for other, s in alike[i].items():
+                if other not in items and s > best.get(other, (0,))[0]:
+                    best[other] = (s, i)
+        for rank, (other, (s, i)) in enumerate(sorted(best.items(), key=lambda x: (-x[1][0], x[0]))[:top], 1):
+            out.add((basket, rank, other, i, s))
+    return out
+
+
+@pytest.mark.parametrize("block, share", [(2, 7), (256, 100_000)])
+def test_next_items_with_giant_baskets(spark, monkeypatch, block, share):
+    monkeypatch.setattr(baskets, "BLOCK", block)
+    monkeypatch.setattr(baskets, "SHARE", share)
+    random.seed(2)
+    rows = [(f"all{j}", f"p{k}") for j in range(4) for k in range(j, 45)]
+    rows += [(f"b{random.randrange(120)}", f"p{int(random.expovariate(0.08))}") for _ in range(500)]
+    rows += [(None, "p1"), ("b1", None), *rows[:50]]
+    got = baskets.next_items(spark.createDataFrame(rows, "c string, p string"), "c", "p").collect()
+    assert len(got) == len(set(got)) and {tuple(r) for r in got} == offers_of(rows)
+
+
+def test_next_items_of_no_baskets(spark):
+    assert baskets.next_items(spark.createDataFrame([], "c string, p string"), "c", "p").isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_next_product_offers(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = jobs.shop_orders(spark, data_dir).where(RT.quantity_value("quantity") >= 0).select("customer_id", "product_id").collect()
+    got = customer_jobs.next_product_offers(spark, data_dir).collect()
+    assert {tuple(r) for r in got} == offers_of(rows) and len(got) == len(set(got))
