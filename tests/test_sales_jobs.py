@@ -164,3 +164,21 @@ def test_faulty_or_stopped_release_keeps_the_old_tables(spark, sf001):
     assert unchanged(later)
     assert sales_jobs.release_checked(orders, customers, later).first().released
     assert later.read("silver_orders").count() == orders.count()
+
+
+def test_cube_counts_values_with_few_and_many_combinations_alike(spark, monkeypatch):
+    from itertools import product
+
+    from refinery.operators import cube
+
+    monkeypatch.setattr(cube, "FEW", 3)
+    rows = [(i % 2, None if i % 5 == 0 else i % 3, None if i % 11 == 0 else i % 7 if i % 4 else 0, i) for i in range(60)]
+    df = spark.createDataFrame(rows, "a int, b int, who int, n long")
+    got = {(r.grouped_by, r.a, r.b): (r.n, r.people) for r in cube.cube_with_distinct(df, ["a", "b"], ["n"], "who", "people").collect()}
+    want = {}
+    for (a, b, who, n), by_a, by_b in ((r, *s) for r, s in product(rows, product((True, False), repeat=2))):
+        name = ",".join(c for c, used in (("a", by_a), ("b", by_b)) if used)
+        total = want.setdefault((name, a if by_a else None, b if by_b else None), [0, set()])
+        total[0] += n
+        total[1] |= {who} - {None}
+    assert got == {k: (n, len(people)) for k, (n, people) in want.items()}
