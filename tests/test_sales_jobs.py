@@ -182,3 +182,14 @@ def test_cube_counts_values_with_few_and_many_combinations_alike(spark, monkeypa
         total[0] += n
         total[1] |= {who} - {None}
     assert got == {k: (n, len(people)) for k, (n, people) in want.items()}
+
+
+def test_reconciliation_spreads_frequent_customers(spark, data_root, monkeypatch):
+    from refinery.plans import jobs
+    from refinery.plans import retail as RT
+
+    seen, enriched = [], RT.sales_enriched
+    monkeypatch.setattr(RT, "sales_enriched", lambda *a, **b: seen.append(b.get("hot_keys")) or enriched(*a, **b))
+    row = jobs.revenue_reconciliation(spark, f"{data_root}/sf0.001").first()
+    assert "C000000001" in seen[0]
+    assert abs(row.gold_revenue - row.silver_revenue) <= 1e-9 * row.silver_revenue
