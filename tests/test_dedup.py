@@ -79,3 +79,12 @@ def test_survivor_join_spreads_a_hot_key(spark):
     assert lab.where("is_kept AND k IS NULL").first().v == 0
     plan = lab._jdf.queryExecution().optimizedPlan().toString()
     assert "_hash" in plan[plan.index("Join"):].split("\n")[0]
+
+
+def test_hot_keys_are_labelled_like_others(spark):
+    # One key holds most rows; the others must be ranked without a join.
+    df = spark.range(600).selectExpr("IF(id % 3 = 0, id % 50, -1) AS k", "id % 97 AS v")
+    plain, spread = label_survivors(df, ["k"]), label_survivors(df, ["k"], hot_keys=[-1])
+    assert plain.exceptAll(spread).count() == 0 and spread.exceptAll(plain).count() == 0
+    assert spread.where("is_kept AND k = -1").count() == 1
+    assert "row_number" in plain._jdf.queryExecution().optimizedPlan().toString()
