@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from refinery.operators.model import enrich_left
+
+#: Versions of one key that its rows carry along to choose from.
+FEW = 64
 
 def version_as_of(
     moments: DataFrame, versions: DataFrame, key: str, at: str, since: str, attrs: Sequence[str],
@@ -42,3 +46,31 @@ def version_as_of(
     return found.select(
         key, F.col("_t").alias(at), *(chosen[c].alias(c) for c in (since, *attrs)), F.col("_then").isNotNull().alias(known_as)
     )
+
+
+def with_version_as_of(
+    rows: DataFrame, versions: DataFrame, key: str, at: str, since: str, attrs: Sequence[str],
+    known_as: str = "known_then", hot_keys: Sequence = (),
+) -> DataFrame:
+    """Every row of ``rows`` with the columns that :func:`version_as_of` finds for it, or NULLs.
+
+    Each row meets the list of its key's versions and takes one, so ``rows`` are moved once;
+    those of ``hot_keys`` stay where they are.  ``rows`` should be a stored table.  For keys
+    with more than FEW versions, :func:`version_as_of` looks the version up."""
+    many = F.count("*").over(Window.partitionBy(key)) > FEW
+    counted = versions.where(F.col(key).isNotNull()).select(key, since, *attrs, many.alias("_many"))
+    listed = F.collect_list(F.when(~F.col("_many"), F.struct(since, *attrs))).alias("_versions")
+    held = counted.groupBy(key).agg(listed, F.max("_many").alias("_many"))
+    met = enrich_left(rows, held, key, ["_versions", "_many"], split_null_keys=True, hot_keys=hot_keys)
+
+    then = F.array_max(F.filter("_versions", lambda v: v[since] < F.col(at)))
+    found = met.where(~F.coalesce("_many", F.lit(False))).withColumn("_then", then)
+    found = found.withColumn("_chosen", F.when(F.col(at).isNotNull(), F.coalesce("_then", F.array_min("_versions"))))
+    known = F.when(F.col("_chosen").isNotNull(), F.col("_then").isNotNull())
+    found = found.select(*rows.columns, *(F.col("_chosen")[c].alias(c) for c in (since, *attrs)), known.alias(known_as))
+    long_histories = counted.where("_many")
+    if long_histories.isEmpty():
+        return found
+    rest = met.where("_many").select(*rows.columns)
+    looked_up = version_as_of(rest, long_histories, key, at, since, attrs, known_as)
+    return found.unionByName(rest.join(looked_up, [key, at], "left"))

@@ -4,10 +4,12 @@ and the folder of input tables, as the jobs in :mod:`refinery.plans.jobs`."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.operators.asof import version_as_of
+from refinery.operators.asof import with_version_as_of
 from refinery.operators.baskets import frequent_pairs, next_items
 from refinery.operators.model import find_hot_keys
 from refinery.operators.ranking import even_groups, global_rank
@@ -20,16 +22,14 @@ from refinery.sources.tables import TableStore
 VERSION_ATTRS = ("customer_name", "city", "state", "loyalty_points", "status")
 
 
-def orders_with_history(orders: DataFrame, history: DataFrame) -> DataFrame:
+def orders_with_history(orders: DataFrame, history: DataFrame, hot_keys: Sequence = ()) -> DataFrame:
     """Every order with its customer as known when the order day ended.
 
-    The version is looked up once per customer and order day, so the orders of a
-    frequent customer meet it in as many groups as there are days."""
+    Orders of very frequent customers, ``hot_keys``, are left where they are."""
     orders = orders.select("order_id", "order_date", "customer_id", "product_id", "category", "total_amount")
-    day_end = F.date_add("order_date", 1).cast("timestamp")
-    known = version_as_of(orders.select("customer_id", day_end.alias("day_end")), history, "customer_id", "day_end", "valid_from", VERSION_ATTRS)
-    known = known.select("customer_id", F.date_sub(F.col("day_end").cast("date"), 1).alias("order_date"), *VERSION_ATTRS, "valid_from", "known_then")
-    return orders.join(known, ["customer_id", "order_date"], "left").select(*orders.columns, *VERSION_ATTRS, "valid_from", "known_then")
+    dated = orders.withColumn("day_end", F.date_add("order_date", 1).cast("timestamp"))
+    known = with_version_as_of(dated, history, "customer_id", "day_end", "valid_from", VERSION_ATTRS, hot_keys=hot_keys)
+    return known.select(*orders.columns, *VERSION_ATTRS, "valid_from", "known_then")
 
 
 def sales_with_customer_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -38,7 +38,8 @@ def sales_with_customer_history(spark: SparkSession, data_dir: str, store: Table
     store = store or jobs.default_store(spark, "customer_history", data_dir)
     orders = store.replace(jobs.silver_orders_frame(spark, data_dir), "silver", "silver_orders")
     history = jobs.dim_customer_history(spark, data_dir, store)
-    return store.replace(orders_with_history(orders, history), "gold", "fact_sales_history")
+    hot = find_hot_keys(orders, "customer_id", HOT_KEY_SHARE)
+    return store.replace(orders_with_history(orders, history, hot), "gold", "fact_sales_history")
 
 
 def lifetime_value(customers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -176,3 +176,19 @@ def test_next_product_offers(spark, data_root, folder):
     rows = jobs.shop_orders(spark, data_dir).where(RT.quantity_value("quantity") >= 0).select("customer_id", "product_id").collect()
     got = customer_jobs.next_product_offers(spark, data_dir).collect()
     assert {tuple(r) for r in got} == offers_of(rows) and len(got) == len(set(got))
+
+
+def test_rows_take_versions_from_lists_and_from_long_histories_alike(spark, monkeypatch):
+    from refinery.operators import asof
+
+    monkeypatch.setattr(asof, "FEW", 2)
+    day = lambda d: dt.datetime(2024, 1, d)
+    versions = spark.createDataFrame(
+        [("few", day(5), "f5"), ("few", day(9), "f9"), *(("long", day(d), f"l{d}") for d in (3, 6, 8)), ("hot", day(2), "h2")],
+        "k string, since timestamp, v string",
+    )
+    moments = [("few", 4), ("few", 5), ("few", 6), ("few", 20), ("long", 2), ("long", 7), ("long", 7), ("hot", 3), ("none", 3), (None, 3), ("few", None), ("long", None)]
+    rows = spark.createDataFrame([(i, k, d and day(d)) for i, (k, d) in enumerate(moments)], "id int, k string, at timestamp")
+    got = asof.with_version_as_of(rows, versions, "k", "at", "since", ["v"], hot_keys=["hot"]).orderBy("id").collect()
+    found = [("f5", False), ("f5", False), ("f5", True), ("f9", True), ("l3", False), ("l6", True), ("l6", True), ("h2", True)]
+    assert [(r.v, r.known_then) for r in got] == found + [(None, None)] * 4
