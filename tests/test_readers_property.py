@@ -153,3 +153,8 @@ def test_standardisation_laws(spark, values):
     assert status[: len(values)] == status[len(values):]
     gender = _run(spark, values + variants, RT.gender_value)
     assert set(gender) <= {"M", "F", "U"} and gender[: len(values)] == gender[len(values):]
+
+
+def test_read_decimal_with_huge_exponents(spark):
+    values = ["0e2147483648", "-.0E99999999999", "1e-2147483648", "1e2147483648", "999999999999e-1", "5e-1"]
+    assert _run(spark, values, RT.unit_price_value) == [Decimal(0), Decimal(0), Decimal(0), None, None, Decimal("0.50")]
