@@ -15,7 +15,7 @@ chain of pieces satisfies that, the one that the merges give."""
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -141,16 +141,20 @@ class Vocabulary:
                     found.add(self.state(k, end - at))
         return found
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode_arrays(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of whole texts.  A written "▁" is spelled in bytes, not taken for a space."""
+        encode = partial(self.processor.encode, num_threads=1, return_type="numpy")
         if not any(SPACE in t for t in texts):
-            return self.processor.encode(texts, num_threads=1)
-        mark, out = self.spell(" "), []
+            return encode(texts)
+        mark, out = np.array(self.spell(" "), dtype=np.int32), []
         for text in texts:
-            first, *rest = self.processor.encode(text.split(SPACE), num_threads=1)
-            out.append(first + [k for ids in rest for k in mark + ids])
+            first, *rest = encode(text.split(SPACE))
+            out.append(np.concatenate([first, *(part for ids in rest for part in (mark, ids))]))
         return out
 
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [ids.tolist() for ids in self.encode_arrays(texts)]
+
     def encode_part(self, text: str, n: int, start: int, end: int) -> list[int]:
         """Ids of the pieces that begin in a chunk of ``n`` characters, between the
         states ``start`` and ``end``."""
@@ -197,7 +201,7 @@ class Vocabulary:
 def swap(text: str) -> str:
     """Spaces as the vocabulary writes them.  A written "▁" becomes a space,
     which no piece contains; swapping again restores the text."""
-    return text.translate({32: SPACE, ord(SPACE): " "})
+    return text.translate({32: SPACE, ord(SPACE): " "}) if SPACE in text else text.replace(" ", SPACE)
 
 
 def _word_starts(text: str) -> Iterator[int]:
@@ -287,7 +291,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", result: str = "ids
         for batch in texts:
             out: list = []
             for at in range(0, len(batch), 32):
-                out += [np.array(x, dtype=np.int32) for x in vocabulary.encode([" " + t if t else "" for t in batch[at : at + 32]])]
+                out += vocabulary.encode_arrays([" " + t if t else "" for t in batch[at : at + 32]])
             yield pd.Series(out, dtype=object)
 
     is_long = F.coalesce(F.length(text) > chunk, F.lit(False))
@@ -334,9 +338,9 @@ def decode(rows: DataFrame, model: bytes, ids: str = "ids", result: str = "text"
 
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        processor = _vocabulary(shared.value).processor
+        processor, none = _vocabulary(shared.value).processor, np.array([], dtype=np.int32)
         for batch in batches:
-            texts = processor.decode([[] if x is None else x.tolist() for x in batch], num_threads=1) if len(batch) else []
+            texts = processor.decode([none if x is None else x for x in batch], num_threads=1) if len(batch) else []
             yield pd.Series([t[1:] for t in texts], dtype=object)
 
     return rows.withColumn(result, run(F.col(ids)))

@@ -42,6 +42,15 @@ def test_chunks_get_the_ids_of_the_whole_text(spark, model, monkeypatch, chunk,
             assert r.ids == library.encode(r.text or "")
 
 
+def test_ids_come_as_arrays(model):
+    vocabulary = pieces.Vocabulary(model)
+    texts = [" " + t for t in TEXTS if t]
+    arrays = vocabulary.encode_arrays(texts)
+    assert all(a.dtype == np.int32 for a in arrays)
+    assert [a.tolist() for a in arrays] == vocabulary.encode(texts)
+    assert vocabulary.processor.decode(arrays) == texts
+
+
 @pytest.mark.parametrize("chunk", [64, 700, 1 << 15])
 def test_document_ids_are_those_of_the_library(spark, model, data_root, chunk):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
