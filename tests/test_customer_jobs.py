@@ -166,6 +166,13 @@ def test_next_items_with_giant_baskets(spark, monkeypatch, block, share):
     assert len(got) == len(set(got)) and {tuple(r) for r in got} == offers_of(rows)
 
 
+def test_candidates_of_small_baskets_never_move(spark, capsys):
+    rows = [(f"b{j}", f"p{k}") for j in range(4) for k in range(j, 9)]
+    baskets.next_items(spark.createDataFrame(rows, "c string, p string"), "c", "p").explain()
+    after_lists, found, _ = capsys.readouterr().out.partition("Generate inline")
+    assert found and "Exchange" not in after_lists
+
+
 def test_next_items_of_no_baskets(spark):
     assert baskets.next_items(spark.createDataFrame([], "c string, p string"), "c", "p").isEmpty()
 
